@@ -1,0 +1,19 @@
+-- The account mart: lifetime columns, seat utilization (users per seat, NULL
+-- without seats), then the trailing look-back columns, one row per account.
+SELECT l.billing_account_id,
+       l.account_age,
+       l.seat_quantity,
+       l.total_user_count,
+       l.total_conversation_count,
+       l.total_conversation_length_minutes,
+       l.engaged_conversation_count,
+       l.engaged_conversation_length_minutes,
+       CAST(l.total_user_count AS DOUBLE) / nullif(l.seat_quantity, 0) AS seat_utilization_percentage,
+       l.average_conversation_length_minutes,
+       t.* EXCLUDE (billing_account_id, account_age, seat_quantity)
+FROM (
+:sql(account_lifetime_metrics)
+) l
+JOIN (
+:sql(account_trailing_metrics)
+) t ON t.billing_account_id = l.billing_account_id
