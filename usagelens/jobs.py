@@ -14,8 +14,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.operators import accounts, activity, staging
-from usagelens.sources import RawTables
+from usagelens.operators import (
+    accounts,
+    activity,
+    cohorts,
+    graph,
+    modeling,
+    personas,
+    quality,
+    reports,
+    signups,
+    sketches,
+    staging,
+    versions,
+)
+from usagelens.sources import RawTables, publish_view
 
 AsOf = dt.date | str | None
 
@@ -50,6 +63,26 @@ def account_metrics(spark: SparkSession, folder: str, as_of: AsOf = None,
     )
 
 
+# --- staging ---------------------------------------------------------------
+
+def stage_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged users, published as view ``stg_users``; fails on unparseable timestamp text."""
+    return publish_view(staged_users(spark, folder), "stg_users")
+
+
+def stage_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged conversations with minute lengths, published as view ``stg_conversation``."""
+    return publish_view(staged_conversations(spark, folder), "stg_conversation")
+
+
+def stage_billing_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_view(staged_accounts(spark, folder), "stg_billing_accounts")
+
+
+def stage_personas(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_view(staged_personas(spark, folder), "stg_persona")
+
+
 # --- activity series -------------------------------------------------------
 
 def daily_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
@@ -82,3 +115,230 @@ def account_metrics_mart(spark: SparkSession, folder: str, as_of: AsOf = None) -
 def account_mart_real_keys(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """The account mart with users attached to their real billing account id."""
     return account_metrics(spark, folder, as_of, account_buckets=None).mart()
+
+
+def account_user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Ready, demo-booked and invited users per active external account."""
+    return account_metrics(spark, folder, None).user_segments()
+
+
+def trailing_signup_segments(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Demo-booked and invited signups in the last 30 days per active external account."""
+    return account_metrics(spark, folder, as_of).trailing_signup_segments()
+
+
+def approx_account_distinct_conversations(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return account_metrics(spark, folder, as_of).approx_distinct()
+
+
+def account_weekly_activity(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Weekly active users, conversations and minutes per active external account."""
+    return account_metrics(spark, folder, as_of).weekly_activity(staged_conversations(spark, folder))
+
+
+def account_vs_average(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.account_vs_average(account_metrics_mart(spark, folder, as_of))
+
+
+def account_horizon_profile(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.account_horizon_profile(account_metrics_mart(spark, folder, as_of))
+
+
+def account_seat_overage(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.seat_overage(account_metrics_mart(spark, folder, as_of))
+
+
+def seat_utilization_ranking(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.seat_utilization_ranking(account_metrics_mart(spark, folder, as_of))
+
+
+def account_activity_by_plan(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.activity_by_plan(account_metrics_mart(spark, folder, as_of), staged_accounts(spark, folder))
+
+
+# --- more activity ---------------------------------------------------------
+
+def monthly_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return activity.monthly_active_users(staged_conversations(spark, folder), as_of)
+
+
+def user_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.user_daily_activity(staged_conversations(spark, folder))
+
+
+def user_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.user_weekly_activity(staged_conversations(spark, folder))
+
+
+def rolling_30day_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return activity.rolling_active_users(staged_conversations(spark, folder), as_of, 30)
+
+
+def replica_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.replica_usage_daily(staged_conversations(spark, folder))
+
+
+def user_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.user_lifetime_summary(staged_conversations(spark, folder))
+
+
+def top_users_by_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.top_users_by_minutes(staged_conversations(spark, folder), 100)
+
+
+def longest_daily_streak(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.longest_daily_streak(staged_conversations(spark, folder))
+
+
+def deleted_conversation_share_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.deleted_conversation_share_weekly(staged_conversations(spark, folder))
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.late_arrival_profile(_tables(spark, folder).conversation())
+
+
+def daily_signups(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Ready signups per creation day, total and per segment, gap-filled through ``as_of``."""
+    return signups.daily_signups(staged_users(spark, folder), as_of)
+
+
+# --- reports over the series -----------------------------------------------
+
+def daily_engagement_rate(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.daily_engagement_rate(daily_active_users(spark, folder, as_of))
+
+
+def weekly_engagement_rate(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.weekly_engagement_rate(weekly_active_users(spark, folder, as_of))
+
+
+def daily_activity_summary_stats(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.describe_metrics(daily_active_users(spark, folder, as_of),
+                                    ["daily_active_users", "daily_engaged_users"])
+
+
+def weekly_duration_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.weekly_duration_summary(weekly_active_users(spark, folder, as_of))
+
+
+def weekly_frequency_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.weekly_frequency_summary(weekly_active_users(spark, folder, as_of))
+
+
+def weekly_conversation_volume(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.weekly_conversation_volume(weekly_active_users(spark, folder, as_of))
+
+
+def first_five_daily_rows(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.first_rows(daily_active_users(spark, folder, as_of), "date_key", 5)
+
+
+def week_over_week_active_change(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.week_over_week_change(weekly_active_users(spark, folder, as_of))
+
+
+def weekly_active_trend_fit(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return reports.trend_fit(weekly_active_users(spark, folder, as_of))
+
+
+def _live_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    c = staged_conversations(spark, folder)
+    return activity.live_conversations(c).filter(c.updated_at.isNotNull()).select(
+        c.conversation_length_minutes.alias("minutes")
+    )
+
+
+def conversation_length_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.length_distribution(_live_minutes(spark, folder))
+
+
+def approx_conversation_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_length_quantiles(_live_minutes(spark, folder))
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return sketches.approx_daily_active_users(staged_conversations(spark, folder), as_of)
+
+
+def approx_weekly_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return sketches.approx_weekly_active_users(staged_conversations(spark, folder), as_of)
+
+
+# --- personas --------------------------------------------------------------
+
+def persona_metrics(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return personas.persona_metrics(staged_personas(spark, folder), as_of)
+
+
+def persona_layer_count(spark: SparkSession, folder: str) -> DataFrame:
+    return personas.persona_layer_count(staged_personas(spark, folder))
+
+
+def persona_owner_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return personas.persona_owner_summary(staged_personas(spark, folder))
+
+
+def persona_conversation_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return personas.persona_conversation_usage(staged_personas(spark, folder), staged_conversations(spark, folder))
+
+
+# --- quality ---------------------------------------------------------------
+
+def data_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_tests(staged_users(spark, folder), staged_conversations(spark, folder))
+
+
+def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unique_violations(staged_users(spark, folder), staged_conversations(spark, folder))
+
+
+def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_violations(staged_users(spark, folder), staged_conversations(spark, folder))
+
+
+def conversation_key_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conversation_key_quarantine(staged_conversations(spark, folder))
+
+
+def users_timestamp_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.users_timestamp_validation(_tables(spark, folder).users())
+
+
+# --- versions, cohorts, graph, models --------------------------------------
+
+def latest_user_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.latest_user_versions(_tables(spark, folder).users())
+
+
+def latest_conversation_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.latest_conversation_versions(_tables(spark, folder).conversation())
+
+
+def user_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.user_status_transitions(_tables(spark, folder).users())
+
+
+def signup_to_first_conversation(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.signup_to_first_conversation(staged_users(spark, folder), staged_conversations(spark, folder))
+
+
+def weekly_signup_cohort_retention(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return cohorts.weekly_signup_cohort_retention(staged_users(spark, folder), staged_conversations(spark, folder),
+                                                  as_of)
+
+
+def invite_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.invite_chain_roots(_tables(spark, folder).users())
+
+
+def invite_tree_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.invite_tree_sizes(_tables(spark, folder).users())
+
+
+def user_engagement_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.user_engagement_clusters(staged_conversations(spark, folder), staged_users(spark, folder))
+
+
+def daily_active_forecast(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    return modeling.daily_active_forecast(daily_active_users(spark, folder, as_of), as_of)

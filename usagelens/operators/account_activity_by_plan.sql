@@ -1,0 +1,9 @@
+-- The mart rolled up per subscription type as stored.
+SELECT b.subscription_type, count(*) AS account_count, CAST(sum(m.seat_quantity) AS BIGINT) AS total_seats,
+       CAST(sum(m.total_user_count) AS BIGINT) AS total_users,
+       CAST(sum(m.total_conversation_length_minutes) AS BIGINT) AS total_conversation_minutes,
+       CAST(sum(m.total_conversation_length_minutes) AS DOUBLE) / nullif(sum(m.total_user_count), 0) AS minutes_per_user
+FROM (
+:sql(account_metrics_mart)
+) m JOIN billing_accounts b ON b.id = m.billing_account_id
+GROUP BY b.subscription_type

@@ -1,0 +1,22 @@
+-- Trailing metrics in long form: account, metric, look-back, value.
+WITH m AS (
+:sql(account_metrics_mart)
+)
+SELECT billing_account_id, 'user_signups' AS metric, 30 AS horizon_days, CAST(user_signups_30d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'user_signups' AS metric, 60 AS horizon_days, CAST(user_signups_60d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'user_signups' AS metric, 90 AS horizon_days, CAST(user_signups_90d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'conversation_count' AS metric, 30 AS horizon_days, CAST(conversation_count_30d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'conversation_count' AS metric, 60 AS horizon_days, CAST(conversation_count_60d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'conversation_count' AS metric, 90 AS horizon_days, CAST(conversation_count_90d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'conversation_length_minutes' AS metric, 30 AS horizon_days, CAST(conversation_length_minutes_30d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'conversation_length_minutes' AS metric, 60 AS horizon_days, CAST(conversation_length_minutes_60d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'conversation_length_minutes' AS metric, 90 AS horizon_days, CAST(conversation_length_minutes_90d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'engaged_conversation_count' AS metric, 30 AS horizon_days, CAST(engaged_conversation_count_30d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'engaged_conversation_count' AS metric, 60 AS horizon_days, CAST(engaged_conversation_count_60d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'engaged_conversation_count' AS metric, 90 AS horizon_days, CAST(engaged_conversation_count_90d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'engaged_conversation_length_minutes' AS metric, 30 AS horizon_days, CAST(engaged_conversation_length_minutes_30d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'engaged_conversation_length_minutes' AS metric, 60 AS horizon_days, CAST(engaged_conversation_length_minutes_60d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'engaged_conversation_length_minutes' AS metric, 90 AS horizon_days, CAST(engaged_conversation_length_minutes_90d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'average_conversation_length_minutes' AS metric, 30 AS horizon_days, CAST(average_conversation_length_minutes_30d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'average_conversation_length_minutes' AS metric, 60 AS horizon_days, CAST(average_conversation_length_minutes_60d AS DOUBLE) AS value FROM m
+UNION ALL SELECT billing_account_id, 'average_conversation_length_minutes' AS metric, 90 AS horizon_days, CAST(average_conversation_length_minutes_90d AS DOUBLE) AS value FROM m

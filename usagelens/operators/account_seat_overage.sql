@@ -1,0 +1,6 @@
+-- Accounts with more users than paid seats.
+SELECT billing_account_id, seat_quantity, total_user_count, total_user_count - seat_quantity AS excess_users,
+       seat_utilization_percentage
+FROM (
+:sql(account_metrics_mart)
+) WHERE seat_utilization_percentage > 1

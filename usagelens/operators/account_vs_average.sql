@@ -1,0 +1,13 @@
+-- Seven lifetime metrics per account beside their mean over accounts.
+WITH m AS (
+:sql(account_metrics_mart)
+), l AS (
+    SELECT billing_account_id, 'total_user_count' AS metric, CAST(total_user_count AS DOUBLE) AS value FROM m
+    UNION ALL SELECT billing_account_id, 'total_conversation_count' AS metric, CAST(total_conversation_count AS DOUBLE) AS value FROM m
+    UNION ALL SELECT billing_account_id, 'total_conversation_length_minutes' AS metric, CAST(total_conversation_length_minutes AS DOUBLE) AS value FROM m
+    UNION ALL SELECT billing_account_id, 'engaged_conversation_count' AS metric, CAST(engaged_conversation_count AS DOUBLE) AS value FROM m
+    UNION ALL SELECT billing_account_id, 'engaged_conversation_length_minutes' AS metric, CAST(engaged_conversation_length_minutes AS DOUBLE) AS value FROM m
+    UNION ALL SELECT billing_account_id, 'seat_utilization_percentage' AS metric, CAST(seat_utilization_percentage AS DOUBLE) AS value FROM m
+    UNION ALL SELECT billing_account_id, 'average_conversation_length_minutes' AS metric, CAST(average_conversation_length_minutes AS DOUBLE) AS value FROM m
+)
+SELECT billing_account_id, metric, value, avg(value) OVER (PARTITION BY metric) AS metric_average FROM l

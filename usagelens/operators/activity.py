@@ -109,11 +109,7 @@ def weekly_active_users(conversations: DataFrame, as_of: dt.date | str) -> DataF
     """
     act = user_period_activity(conversations, week_bucket("created_at"), "week_start_date")
     roll = period_rollup(act, "week_start_date")
-    first = roll.agg(F.min("week_start_date").alias("first"))
-    spine = spine_from(first, "first", as_of, "week_start_date", "7 DAY", None, None)
-    seen = conversations.select(week_bucket("created_at").alias("week_start_date")).distinct()
-    weeks = spine.join(seen, "week_start_date", "left_semi")
-    out = weeks.join(roll, "week_start_date", "left")
+    out = observed_weeks(conversations, roll, as_of).join(roll, "week_start_date", "left")
     return out.select(
         "week_start_date",
         F.coalesce("active_users", F.lit(0)).cast("long").alias("weekly_active_users"),
@@ -124,6 +120,15 @@ def weekly_active_users(conversations: DataFrame, as_of: dt.date | str) -> DataF
     )
 
 
+def observed_weeks(conversations: DataFrame, live_weeks: DataFrame, as_of) -> DataFrame:
+    """Weeks holding any conversation row, from the first week in ``live_weeks``
+    (one row per week with live rows) through the week starting on or before ``as_of``."""
+    first = live_weeks.agg(F.min("week_start_date").alias("first"))
+    spine = spine_from(first, "first", as_of, "week_start_date", "7 DAY", None, None)
+    seen = conversations.select(week_bucket("created_at").alias("week_start_date")).distinct()
+    return spine.join(seen, "week_start_date", "left_semi")
+
+
 def monthly_active_users(conversations: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Active and engaged users and minutes per calendar month through ``as_of``'s month.
 

@@ -1,0 +1,8 @@
+-- The ten accounts with the highest seat utilization.
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY seat_utilization_percentage DESC, billing_account_id) AS INTEGER) AS rank,
+           billing_account_id, seat_quantity, total_user_count, seat_utilization_percentage
+    FROM (
+:sql(account_metrics_mart)
+) WHERE seat_utilization_percentage IS NOT NULL
+) WHERE rank <= 10

@@ -2,6 +2,7 @@
 
 from usagelens.sources.csv import csv_load, csv_load_typed
 from usagelens.sources.sinks import (
+    checkpointed,
     publish_table,
     publish_view,
     workspace_dir,
@@ -11,6 +12,7 @@ from usagelens.sources.tables import RawTables, read_raw
 
 __all__ = [
     "RawTables",
+    "checkpointed",
     "csv_load",
     "csv_load_typed",
     "publish_table",

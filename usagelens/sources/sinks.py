@@ -51,3 +51,19 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the session's checkpoint directory and cut its lineage.
+
+    Iterative jobs call this once per round so plans stay short and a lost
+    executor only costs the current round. Uses ``spark.checkpoint.dir`` when
+    the context has no checkpoint directory yet.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
