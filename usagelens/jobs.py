@@ -28,7 +28,8 @@ from usagelens.operators import (
     staging,
     versions,
 )
-from usagelens.sources import RawTables, publish_view
+from usagelens.plans import build, incremental, stores
+from usagelens.sources import RawTables, publish_view, workspace_dir
 
 AsOf = dt.date | str | None
 
@@ -297,8 +298,11 @@ def null_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.null_violations(staged_users(spark, folder), staged_conversations(spark, folder))
 
 
-def conversation_key_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.conversation_key_quarantine(staged_conversations(spark, folder))
+def conversation_key_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store passing rows in ``clean`` and failing rows with their reason in
+    ``quarantine`` under ``out_dir``; returns every row's ids and reason."""
+    out = out_dir or workspace_dir(spark, "conversation_key_quarantine")
+    return stores.quarantine_conversations(staged_conversations(spark, folder), f"{out}/clean", f"{out}/quarantine")
 
 
 def users_timestamp_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,12 +311,32 @@ def users_timestamp_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- versions, cohorts, graph, models --------------------------------------
 
-def latest_user_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.latest_user_versions(_tables(spark, folder).users())
+def latest_user_versions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the user export into the current-state users table under ``out_dir``
+    (newest sequence per ID wins) and return that table."""
+    store = incremental.latest_user_store(spark, out_dir or workspace_dir(spark, "current_users"))
+    store.apply_batch(_tables(spark, folder).users(), "full-load")
+    return store.read()
 
 
-def latest_conversation_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.latest_conversation_versions(_tables(spark, folder).conversation())
+def latest_conversation_versions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert every conversation version into the current-state table under ``out_dir``
+    (newest sequence per id wins) and return that table."""
+    store = incremental.latest_conversation_store(spark, out_dir or workspace_dir(spark, "current_conversations"))
+    store.apply_batch(_tables(spark, folder).conversation(), "full-load")
+    return store.read()
+
+
+def build_all_models(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
+    """Build staging views, calendar, the six metric tables and the mart view."""
+    return build.build_all_models(spark, folder, out_dir or workspace_dir(spark, "models"), as_of)
+
+
+def partitioned_conversation_store(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store staged conversations partitioned by start date and read them back."""
+    path = out_dir or workspace_dir(spark, "conversations_by_date")
+    stores.write_conversations_by_date(staged_conversations(spark, folder), path)
+    return stores.read_conversations_by_date(spark, path)
 
 
 def user_status_transitions(spark: SparkSession, folder: str) -> DataFrame:

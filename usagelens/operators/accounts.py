@@ -201,18 +201,43 @@ class AccountMetrics:
     reused by every output, so a full mart reads and joins the facts once.
     """
 
-    def __init__(self, accounts: DataFrame, users: DataFrame, conversations: DataFrame,
+    def __init__(self, accounts: DataFrame, users: DataFrame | None, conversations: DataFrame | None,
                  as_of: dt.date | str | None = None, horizons: Sequence[int] = HORIZONS,
-                 hot_key_min_rows: int = HOT_KEY_MIN_ROWS):
+                 hot_key_min_rows: int = HOT_KEY_MIN_ROWS, user_facts: DataFrame | None = None,
+                 usage_by_account: DataFrame | None = None):
+        """Either raw staged inputs, or precomputed ``user_facts`` and/or
+        ``usage_by_account`` (as kept by an incremental store) may be given."""
         self.as_of = as_of
         self.horizons = tuple(horizons)
         self.base = account_base(accounts, as_of)
-        self.user_facts = user_account_facts(users, as_of)
-        self.attributed = attribute_to_accounts(
-            conversation_facts(conversations, as_of, self.horizons), self.user_facts, hot_key_min_rows
-        )
+        self.user_facts = user_facts if user_facts is not None else user_account_facts(users, as_of)
         self.users_by_account = _users_by_account(self.user_facts, self.horizons)
-        self.usage_by_account = _usage_by_account(self.attributed, self.horizons)
+        self.attributed = None
+        if conversations is not None:
+            self.attributed = attribute_to_accounts(
+                conversation_facts(conversations, as_of, self.horizons), self.user_facts, hot_key_min_rows
+            )
+        if usage_by_account is not None:
+            self.usage_by_account = usage_by_account
+        elif self.attributed is not None:
+            self.usage_by_account = _usage_by_account(self.attributed, self.horizons)
+        else:
+            spark = accounts.sparkSession
+            self.usage_by_account = spark.createDataFrame([], "billing_account_id bigint").select(
+                "billing_account_id",
+                *[F.lit(None).cast("long").alias(c) for c in
+                  ("total_conversation_count", "total_conversation_length_minutes",
+                   "engaged_conversation_count", "engaged_conversation_length_minutes")],
+            )
+
+    def materialize(self) -> "AccountMetrics":
+        """Checkpoint the per-account aggregates (one row per account) so several
+        outputs built from them read and join the conversation facts only once."""
+        from usagelens.sources.sinks import checkpointed
+
+        self.users_by_account = checkpointed(self.users_by_account)
+        self.usage_by_account = checkpointed(self.usage_by_account)
+        return self
 
     def _joined(self) -> DataFrame:
         # both right sides hold one row per account, so these joins never fan out
@@ -331,3 +356,15 @@ def account_weekly_activity(conversations: DataFrame, user_facts: DataFrame, bas
     return by_owner.join(by_uuid, key, "inner").select(
         *key, "weekly_active_users", "weekly_conversation_count", "weekly_total_minutes"
     )
+
+
+def mart_from_tables(lifetime: DataFrame, trailing: DataFrame) -> DataFrame:
+    """The mart as a join of the stored lifetime and trailing tables (one row per account)."""
+    metric_cols = [c for c in trailing.columns if c not in ("billing_account_id", "account_age", "seat_quantity")]
+    t = trailing.select("billing_account_id", *metric_cols)
+    return lifetime.join(t, "billing_account_id", "left").select(
+        *LIFETIME_COLUMNS[:-1],
+        ratio("total_user_count", "seat_quantity").alias("seat_utilization_percentage"),
+        "average_conversation_length_minutes",
+        *metric_cols,
+    )

@@ -64,10 +64,25 @@ def period_rollup(activity: DataFrame, key: str, with_counts: bool = True) -> Da
     return activity.groupBy(key).agg(*aggs)
 
 
-def _fill(spine: DataFrame, rollup: DataFrame, key: str) -> DataFrame:
-    # the rollup has one row per period and the spine bounds the periods kept,
-    # so the right side of this join is at most as large as the spine
-    return spine.join(F.broadcast(rollup), key, "left")
+def fill_series(periods: DataFrame, rollup: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Left-join a period rollup onto the periods to report and zero-fill it.
+
+    ``prefix`` is ``daily`` or ``weekly``; the weekly series also reports
+    conversations per active user.
+    """
+    # the rollup has one row per period and the periods kept are bounded by the
+    # spine, so the right side of this join is at most as large as the spine
+    out = periods.join(F.broadcast(rollup), key, "left")
+    cols = [
+        key,
+        F.coalesce("active_users", F.lit(0)).cast("long").alias(f"{prefix}_active_users"),
+        F.coalesce("engaged_users", F.lit(0)).cast("long").alias(f"{prefix}_engaged_users"),
+        F.coalesce("total_minutes", F.lit(0)).cast("long").alias(f"{prefix}_total_conversation_length_minutes"),
+        guarded_ratio("total_minutes", "active_users").alias(f"{prefix}_average_conversation_length_minutes"),
+    ]
+    if prefix == "weekly":
+        cols.append(guarded_ratio("conversation_count", "active_users").alias("weekly_conversation_count_per_user"))
+    return out.select(*cols)
 
 
 def daily_active_users(
@@ -87,14 +102,7 @@ def daily_active_users(
     first = roll.agg(F.min("date_key").alias("first"))
     spine = spine_from(first, "first", as_of, "date_key", "1 DAY", calendar_start, calendar_end)
     roll = roll.filter(F.col("date_key").between(_date(calendar_start), _date(calendar_end)))
-    out = _fill(spine, roll, "date_key")
-    return out.select(
-        "date_key",
-        F.coalesce("active_users", F.lit(0)).cast("long").alias("daily_active_users"),
-        F.coalesce("engaged_users", F.lit(0)).cast("long").alias("daily_engaged_users"),
-        F.coalesce("total_minutes", F.lit(0)).cast("long").alias("daily_total_conversation_length_minutes"),
-        guarded_ratio("total_minutes", "active_users").alias("daily_average_conversation_length_minutes"),
-    )
+    return fill_series(spine, roll, "date_key", "daily")
 
 
 def weekly_active_users(conversations: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -109,15 +117,7 @@ def weekly_active_users(conversations: DataFrame, as_of: dt.date | str) -> DataF
     """
     act = user_period_activity(conversations, week_bucket("created_at"), "week_start_date")
     roll = period_rollup(act, "week_start_date")
-    out = observed_weeks(conversations, roll, as_of).join(roll, "week_start_date", "left")
-    return out.select(
-        "week_start_date",
-        F.coalesce("active_users", F.lit(0)).cast("long").alias("weekly_active_users"),
-        F.coalesce("engaged_users", F.lit(0)).cast("long").alias("weekly_engaged_users"),
-        F.coalesce("total_minutes", F.lit(0)).cast("long").alias("weekly_total_conversation_length_minutes"),
-        guarded_ratio("total_minutes", "active_users").alias("weekly_average_conversation_length_minutes"),
-        guarded_ratio("conversation_count", "active_users").alias("weekly_conversation_count_per_user"),
-    )
+    return fill_series(observed_weeks(conversations, roll, as_of), roll, "week_start_date", "weekly")
 
 
 def observed_weeks(conversations: DataFrame, live_weeks: DataFrame, as_of) -> DataFrame:

@@ -123,19 +123,24 @@ def _flag_repeats(df: DataFrame, column: str, flag: str) -> DataFrame:
     return df.withColumn("_k", key).join(reps, "_k", "left").drop("_k")
 
 
-def conversation_key_quarantine(conversations: DataFrame) -> DataFrame:
-    """Every staged conversation row with the first failed key check, or NULL when it passes.
+def with_quarantine_reason(conversations: DataFrame) -> DataFrame:
+    """Staged conversations with ``quarantine_reason``: the first failed key check or NULL.
 
     Reasons in order: ``null_id``, ``repeated_id``, ``repeated_uuid`` (a NULL uuid passes).
     """
-    base = conversations.select("conversation_id", "conversation_uuid")
-    flagged = _flag_repeats(_flag_repeats(base, "conversation_id", "_rid"), "conversation_uuid", "_ruuid")
+    flagged = _flag_repeats(_flag_repeats(conversations, "conversation_id", "_rid"), "conversation_uuid", "_ruuid")
     reason: Column = (
         F.when(F.col("conversation_id").isNull(), F.lit("null_id"))
         .when(F.col("_rid"), F.lit("repeated_id"))
         .when(F.col("_ruuid"), F.lit("repeated_uuid"))
     )
-    return flagged.select("conversation_id", "conversation_uuid", reason.alias("quarantine_reason"))
+    return flagged.withColumn("quarantine_reason", reason).drop("_rid", "_ruuid")
+
+
+def conversation_key_quarantine(conversations: DataFrame) -> DataFrame:
+    """Every staged conversation row's ids and its quarantine reason (NULL when it passes)."""
+    base = conversations.select("conversation_id", "conversation_uuid")
+    return with_quarantine_reason(base).select("conversation_id", "conversation_uuid", "quarantine_reason")
 
 
 def users_timestamp_validation(raw_users: DataFrame) -> DataFrame:
