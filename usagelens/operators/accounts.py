@@ -124,13 +124,39 @@ def conversation_facts(conversations: DataFrame, as_of: dt.date | str | None,
     )
 
 
+def owner_ages(conversations: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    """Per known owner of live conversations: the youngest conversation age in days."""
+    return (
+        conversations.filter(is_live("is_deleted") & F.col("owner_id").isNotNull())
+        .groupBy("owner_id")
+        .agg(F.min(_age("created_at", as_of)).alias("age"))
+    )
+
+
+def _links(user_facts: DataFrame) -> DataFrame:
+    return user_facts.select(F.col("user_id").alias("owner_id"), "billing_account_id", "user_rows")
+
+
+def active_owners_by_account(owner_age: DataFrame, user_facts: DataFrame,
+                             horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per account: owners with a live conversation inside each look-back.
+
+    Both sides hold at most one row per (owner, account), so this join cannot skew.
+    """
+    return (
+        owner_age.join(_links(user_facts), "owner_id")
+        .groupBy("billing_account_id")
+        .agg(*[F.count(F.when(F.col("age") <= n, F.col("owner_id"))).alias(f"owners_{n}") for n in horizons])
+    )
+
+
 def attribute_to_accounts(conv_facts: DataFrame, user_facts: DataFrame,
-                          hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+                          hot_key_min_rows: int = HOT_KEY_MIN_ROWS,
+                          hot_from: DataFrame | None = None) -> DataFrame:
     """Join per-(owner, uuid) facts to (user, account) links; sums are scaled by the
     number of user rows, as if every user row had been joined."""
-    links = user_facts.select(F.col("user_id").alias("owner_id"), "billing_account_id", "user_rows")
-    joined = salted_join(conv_facts, links, "owner_id", ["conversation_uuid"], "inner",
-                         min_rows=hot_key_min_rows)
+    joined = salted_join(conv_facts, _links(user_facts), "owner_id", ["conversation_uuid"], "inner",
+                         min_rows=hot_key_min_rows, hot_from=hot_from)
     k = F.col("user_rows")
     scaled = [c for c in conv_facts.columns if c == "m" or c == "em" or c.startswith(("m_", "em_"))]
     return joined.select(
@@ -144,7 +170,8 @@ def attribute_to_accounts(conv_facts: DataFrame, user_facts: DataFrame,
     )
 
 
-def _usage_by_account(attributed: DataFrame, horizons: Sequence[int]) -> DataFrame:
+def _usage_by_account(attributed: DataFrame, horizons: Sequence[int],
+                      owners: DataFrame | None = None) -> DataFrame:
     uuid = F.col("conversation_uuid")
     per_uuid = attributed.groupBy("billing_account_id", "conversation_uuid").agg(
         F.sum("m").alias("m"),
@@ -169,13 +196,14 @@ def _usage_by_account(attributed: DataFrame, horizons: Sequence[int]) -> DataFra
             F.sum(f"em_{n}").alias(f"engaged_conversation_length_minutes_{n}d"),
         ]
     usage = per_uuid.groupBy("billing_account_id").agg(*aggs)
-    owners = (
-        attributed.groupBy("billing_account_id", "owner_id")
-        .agg(F.min("age").alias("age"))
-        .groupBy("billing_account_id")
-        .agg(*[F.count(F.when(F.col("age") <= n, F.col("owner_id"))).alias(f"owners_{n}") for n in horizons])
-    )
-    return usage.join(owners, "billing_account_id", "left")
+    if owners is None:
+        owners = (
+            attributed.groupBy("billing_account_id", "owner_id")
+            .agg(F.min("age").alias("age"))
+            .groupBy("billing_account_id")
+            .agg(*[F.count(F.when(F.col("age") <= n, F.col("owner_id"))).alias(f"owners_{n}") for n in horizons])
+        )
+    return usage.join(owners, "billing_account_id", "full")
 
 
 def _z(c: str) -> Column:
@@ -213,14 +241,18 @@ class AccountMetrics:
         self.user_facts = user_facts if user_facts is not None else user_account_facts(users, as_of)
         self.users_by_account = _users_by_account(self.user_facts, self.horizons)
         self.attributed = None
+        owners = None
         if conversations is not None:
+            live_owners = conversations.filter(is_live("is_deleted") & F.col("owner_id").isNotNull())
             self.attributed = attribute_to_accounts(
-                conversation_facts(conversations, as_of, self.horizons), self.user_facts, hot_key_min_rows
+                conversation_facts(conversations, as_of, self.horizons), self.user_facts, hot_key_min_rows,
+                hot_from=live_owners,
             )
+            owners = active_owners_by_account(owner_ages(conversations, as_of), self.user_facts, self.horizons)
         if usage_by_account is not None:
             self.usage_by_account = usage_by_account
         elif self.attributed is not None:
-            self.usage_by_account = _usage_by_account(self.attributed, self.horizons)
+            self.usage_by_account = _usage_by_account(self.attributed, self.horizons, owners)
         else:
             spark = accounts.sparkSession
             self.usage_by_account = spark.createDataFrame([], "billing_account_id bigint").select(
@@ -339,8 +371,9 @@ def account_weekly_activity(conversations: DataFrame, user_facts: DataFrame, bas
         .agg(F.sum(MINUTES).alias("m"))
     )
     links = user_facts.select(F.col("user_id").alias("owner_id"), "billing_account_id", "user_rows")
+    live_owners = conversations.filter(is_live("is_deleted") & F.col("owner_id").isNotNull())
     joined = salted_join(facts, links, "owner_id", ["conversation_uuid", "week_start_date"],
-                         min_rows=hot_key_min_rows)
+                         min_rows=hot_key_min_rows, hot_from=live_owners)
     joined = joined.join(base.select("billing_account_id"), "billing_account_id", "left_semi")
     key = ["billing_account_id", "week_start_date"]
     by_uuid = (

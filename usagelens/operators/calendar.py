@@ -68,7 +68,8 @@ def spine_from(
     for daily steps, clipped to ``[start, end]`` (``None`` leaves that side
     open). No rows when ``first`` is NULL or later than the last period.
     """
-    lo = F.col(first_col)
+    first_value = F.col(first_col)
+    lo = first_value
     last = _date(as_of)
     if end is not None:
         last = F.least(last, _date(end))
@@ -79,6 +80,7 @@ def spine_from(
     seq = F.sequence(lo, last, F.expr(f"INTERVAL {step}"))
     return first.select(
         F.explode(
-            F.when(lo.isNotNull() & (lo <= last), seq).otherwise(F.array().cast("array<date>"))
+            # greatest() skips NULLs, so test the first value itself for NULL
+            F.when(first_value.isNotNull() & (lo <= last), seq).otherwise(F.array().cast("array<date>"))
         ).alias(key)
     )

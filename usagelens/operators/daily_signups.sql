@@ -14,7 +14,7 @@ WITH u AS (
     FROM u WHERE status = 'ready' AND created_at IS NOT NULL GROUP BY 1
 ), spine AS (
     SELECT CAST(unnest(generate_series(
-               greatest((SELECT min(CAST(created_at AS DATE)) FROM u), DATE '2020-01-01'),
+               CASE WHEN (SELECT min(CAST(created_at AS DATE)) FROM u) IS NOT NULL THEN greatest((SELECT min(CAST(created_at AS DATE)) FROM u), DATE '2020-01-01') END,
                least(:as_of, DATE '2030-12-31'), INTERVAL 1 DAY)) AS DATE) AS date_key
 )
 SELECT s.date_key,

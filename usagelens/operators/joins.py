@@ -51,15 +51,21 @@ def salted_join(
     min_rows: int = HOT_KEY_MIN_ROWS,
     top_n: int = HOT_KEY_TOP_N,
     max_salts: int = MAX_SALTS,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` and ``small`` on column ``key`` (present in both), splitting hot keys.
 
     ``salt_cols`` are columns of ``big`` whose hash spreads a hot key's rows.
-    ``how`` is ``inner`` or ``left`` (``big`` is the left side).
+    ``how`` is ``inner`` or ``left`` (``big`` is the left side). ``hot_from``
+    (default ``big``) is a cheaper frame with the same ``key`` column to count
+    rows per key on, such as the raw scan ``big`` was aggregated from: its
+    counts bound ``big``'s from above, and a partial count over one column
+    costs far less than recomputing ``big``.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, key, min_rows, top_n, max_salts))
+    source = big if hot_from is None else hot_from.select(key)
+    hot = F.broadcast(hot_keys(source, key, min_rows, top_n, max_salts))
     n = F.col("_salts")
     b = big.join(hot, key, "left").withColumn(
         "_salt", F.when(n.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*salt_cols), n).cast("int"))
