@@ -84,6 +84,16 @@ def stage_personas(spark: SparkSession, folder: str) -> DataFrame:
     return publish_view(staged_personas(spark, folder), "stg_persona")
 
 
+def calendar_dimension(spark: SparkSession, folder: str | None = None) -> DataFrame:
+    """The 2020-2030 date dimension, published as view ``stg_date_spine``.
+
+    It is generated, not read; ``folder`` is accepted so every job shares one signature.
+    """
+    from usagelens.operators.calendar import calendar_dimension as build_calendar
+
+    return publish_view(build_calendar(spark), "stg_date_spine")
+
+
 # --- activity series -------------------------------------------------------
 
 def daily_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:

@@ -263,3 +263,16 @@ def activity_by_plan(mart: DataFrame, accounts: DataFrame) -> DataFrame:
         )
         .withColumn("minutes_per_user", ratio("total_conversation_minutes", "total_users"))
     )
+
+
+def column_totals(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row: sum, mean and maximum of each column (``<col>_sum``, ``_mean``, ``_max``)."""
+    aggs = []
+    for c in cols:
+        aggs += [F.sum(c).alias(f"{c}_sum"), F.avg(c).alias(f"{c}_mean"), F.max(c).alias(f"{c}_max")]
+    return df.agg(*aggs)
+
+
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Ascending sort with NULL keys last."""
+    return df.orderBy(F.col(key).asc_nulls_last())
