@@ -21,13 +21,23 @@ from pyspark.sql import functions as F
 HOT_KEY_MIN_ROWS = 1_000_000
 # At most this many keys are treated as hot; the list is broadcast.
 HOT_KEY_TOP_N = 64
-# Upper bound on the number of pieces one hot key is split into.
-MAX_SALTS = 64
+# Upper bound on the number of pieces one hot key is split into; by default
+# the session's shuffle partition count, so a key holding a third of a very
+# large table is cut into as many pieces as the shuffle has partitions.
+MAX_SALTS: int | None = None
+
+
+def _salt_limit(df: DataFrame, max_salts: int | None) -> int:
+    if max_salts is not None:
+        return max_salts
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS, top_n: int = HOT_KEY_TOP_N,
-             max_salts: int = MAX_SALTS) -> DataFrame:
-    """At most ``top_n`` keys with ``min_rows`` rows or more, and how many salts each gets."""
+             max_salts: int | None = MAX_SALTS) -> DataFrame:
+    """At most ``top_n`` keys with ``min_rows`` rows or more, and how many salts each
+    gets: one per ``min_rows`` rows, at most ``max_salts``."""
+    max_salts = _salt_limit(df, max_salts)
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
@@ -50,7 +60,7 @@ def salted_join(
     how: str = "inner",
     min_rows: int = HOT_KEY_MIN_ROWS,
     top_n: int = HOT_KEY_TOP_N,
-    max_salts: int = MAX_SALTS,
+    max_salts: int | None = MAX_SALTS,
     hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` and ``small`` on column ``key`` (present in both), splitting hot keys.
