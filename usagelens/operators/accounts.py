@@ -125,11 +125,12 @@ def conversation_facts(conversations: DataFrame, as_of: dt.date | str | None,
 
 
 def owner_ages(conversations: DataFrame, as_of: dt.date | str | None) -> DataFrame:
-    """Per known owner of live conversations: the youngest conversation age in days."""
+    """Per known owner of live conversations: row count (``_rows``) and the youngest
+    conversation age in days. The counts also pick the owners to salt."""
     return (
         conversations.filter(is_live("is_deleted") & F.col("owner_id").isNotNull())
         .groupBy("owner_id")
-        .agg(F.min(_age("created_at", as_of)).alias("age"))
+        .agg(F.count("*").alias("_rows"), F.min(_age("created_at", as_of)).alias("age"))
     )
 
 
@@ -152,11 +153,12 @@ def active_owners_by_account(owner_age: DataFrame, user_facts: DataFrame,
 
 def attribute_to_accounts(conv_facts: DataFrame, user_facts: DataFrame,
                           hot_key_min_rows: int = HOT_KEY_MIN_ROWS,
-                          hot_from: DataFrame | None = None) -> DataFrame:
+                          hot_from: DataFrame | None = None,
+                          counts: DataFrame | None = None) -> DataFrame:
     """Join per-(owner, uuid) facts to (user, account) links; sums are scaled by the
     number of user rows, as if every user row had been joined."""
     joined = salted_join(conv_facts, _links(user_facts), "owner_id", ["conversation_uuid"], "inner",
-                         min_rows=hot_key_min_rows, hot_from=hot_from)
+                         min_rows=hot_key_min_rows, hot_from=hot_from, counts=counts)
     k = F.col("user_rows")
     scaled = [c for c in conv_facts.columns if c == "m" or c == "em" or c.startswith(("m_", "em_"))]
     return joined.select(
@@ -243,12 +245,12 @@ class AccountMetrics:
         self.attributed = None
         owners = None
         if conversations is not None:
-            live_owners = conversations.filter(is_live("is_deleted") & F.col("owner_id").isNotNull())
+            per_owner = owner_ages(conversations, as_of)
             self.attributed = attribute_to_accounts(
                 conversation_facts(conversations, as_of, self.horizons), self.user_facts, hot_key_min_rows,
-                hot_from=live_owners,
+                counts=per_owner.select("owner_id", "_rows"),
             )
-            owners = active_owners_by_account(owner_ages(conversations, as_of), self.user_facts, self.horizons)
+            owners = active_owners_by_account(per_owner.drop("_rows"), self.user_facts, self.horizons)
         if usage_by_account is not None:
             self.usage_by_account = usage_by_account
         elif self.attributed is not None:

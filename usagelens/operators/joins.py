@@ -33,16 +33,20 @@ def _salt_limit(df: DataFrame, max_salts: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Rows per non-NULL ``key`` (column ``_rows``), partially aggregated before the shuffle."""
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+
+
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS, top_n: int = HOT_KEY_TOP_N,
-             max_salts: int | None = MAX_SALTS) -> DataFrame:
+             max_salts: int | None = MAX_SALTS, counts: DataFrame | None = None) -> DataFrame:
     """At most ``top_n`` keys with ``min_rows`` rows or more, and how many salts each
-    gets: one per ``min_rows`` rows, at most ``max_salts``."""
+    gets: one per ``min_rows`` rows, at most ``max_salts``. ``counts`` may hold
+    precomputed ``(key, _rows)`` counts."""
     max_salts = _salt_limit(df, max_salts)
+    counts = key_counts(df, key) if counts is None else counts
     return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("_rows"))
-        .filter(F.col("_rows") >= F.lit(min_rows))
+        counts.filter(F.col("_rows") >= F.lit(min_rows))
         .orderBy(F.desc("_rows"))
         .limit(top_n)
         .select(
@@ -62,6 +66,7 @@ def salted_join(
     top_n: int = HOT_KEY_TOP_N,
     max_salts: int | None = MAX_SALTS,
     hot_from: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` and ``small`` on column ``key`` (present in both), splitting hot keys.
 
@@ -70,12 +75,13 @@ def salted_join(
     (default ``big``) is a cheaper frame with the same ``key`` column to count
     rows per key on, such as the raw scan ``big`` was aggregated from: its
     counts bound ``big``'s from above, and a partial count over one column
-    costs far less than recomputing ``big``.
+    costs far less than recomputing ``big``. ``counts`` may instead hold
+    precomputed ``(key, _rows)`` counts shared with other parts of a plan.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     source = big if hot_from is None else hot_from.select(key)
-    hot = F.broadcast(hot_keys(source, key, min_rows, top_n, max_salts))
+    hot = F.broadcast(hot_keys(source, key, min_rows, top_n, max_salts, counts))
     n = F.col("_salts")
     b = big.join(hot, key, "left").withColumn(
         "_salt", F.when(n.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*salt_cols), n).cast("int"))

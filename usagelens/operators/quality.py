@@ -56,41 +56,69 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def data_quality_tests(users: DataFrame, conversations: DataFrame) -> DataFrame:
-    """Failure count of every declared check; ``passed`` when it is 0. Every check is reported."""
-    models = {"stg_users": users, "stg_conversation": conversations}
+def _value_counts(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
+    """Rows per (column, non-NULL value as text) for several columns in one pass.
+
+    The key columns are unpivoted into (column, value) pairs and counted with
+    one shuffle, instead of one scan and one shuffle per column.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+    ]))
+    return (
+        df.select(pairs.alias("p"))
+        .select("p.column_name", "p.value")
+        .filter(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("occurrences"))
+        .select(F.lit(model).alias("model"), "column_name", "value", "occurrences")
+    )
+
+
+def _repeats(models: dict[str, DataFrame]) -> DataFrame:
     frames = []
-    for model, column, test in CHECK_ORDER:
-        df = models[model]
-        if test == "unique":
-            failures = repeated_values(df, column).agg(F.count("*").alias("failures"))
-        else:
-            failures = df.agg(F.count(F.when(F.col(column).isNull(), 1)).alias("failures"))
-        frames.append(
-            failures.select(
-                F.lit(model).alias("model"),
-                F.lit(column).alias("column_name"),
-                F.lit(test).alias("test"),
-                F.col("failures").cast("long").alias("failures"),
-                (F.col("failures") == 0).alias("passed"),
-            )
-        )
+    for model, df in models.items():
+        cols = [c for m, c in UNIQUE_CHECKS if m == model]
+        frames.append(_value_counts(df, model, cols).filter(F.col("occurrences") > 1))
     return _union(frames)
 
 
+def data_quality_tests(users: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Failure count of every declared check; ``passed`` when it is 0. Every check is reported.
+
+    Each table is read twice: once for all its uniqueness checks together and
+    once for all its NULL counts.
+    """
+    models = {"stg_users": users, "stg_conversation": conversations}
+    unique = _repeats(models).groupBy("model", "column_name").agg(F.count("*").alias("failures"))
+    nulls = _union([
+        df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for m, c in NOT_NULL_CHECKS if m == model])
+        .select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures"))
+            for m, c in NOT_NULL_CHECKS if m == model
+        ])).alias("r"))
+        .select(F.lit(model).alias("model"), "r.column_name", "r.failures")
+        for model, df in models.items()
+    ])
+    checks = df_of_checks(users.sparkSession)
+    found = unique.withColumn("test", F.lit("unique")).unionByName(nulls.withColumn("test", F.lit("not_null")))
+    out = checks.join(F.broadcast(found), ["model", "column_name", "test"], "left")
+    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
+    return out.orderBy("position").select("model", "column_name", "test", failures.alias("failures"),
+                                          (failures == 0).alias("passed"))
+
+
+def df_of_checks(spark) -> DataFrame:
+    """The declared checks, in report order."""
+    rows = [(i, m, c, t) for i, (m, c, t) in enumerate(CHECK_ORDER)]
+    return spark.createDataFrame(rows, "position int, model string, column_name string, test string")
+
+
 def unique_violations(users: DataFrame, conversations: DataFrame) -> DataFrame:
     """One row per repeated non-NULL value of each column declared unique."""
-    models = {"stg_users": users, "stg_conversation": conversations}
-    frames = [
-        repeated_values(models[model], column).select(
-            F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.col(column).cast("string").alias("value"),
-            F.col("occurrences").cast("long"),
-        )
-        for model, column in UNIQUE_CHECKS
-    ]
-    return _union(frames)
+    return _repeats({"stg_users": users, "stg_conversation": conversations}).select(
+        "model", "column_name", "value", F.col("occurrences").cast("long")
+    )
 
 
 def null_violations(users: DataFrame, conversations: DataFrame) -> DataFrame:
