@@ -158,3 +158,11 @@ def test_signup_stream_fails_on_bad_text(spark):
     store = incremental.DailySignupsStore(spark, fresh_dir(), AS_OF)
     with pytest.raises(Exception, match="unparseable"):
         store.apply_batch(users, "0")
+
+
+def test_stored_mart_equals_lazy_mart(spark, sf_small):
+    out = fresh_dir()
+    stored = jobs.account_metrics_mart(spark, sf_small, AS_OF, out)
+    assert os.path.isdir(f"{out}/int_billing_accounts_metrics_lifetime")
+    assert_frames_equal(spark_pdf(stored), spark_pdf(jobs.account_metrics_mart(spark, sf_small, AS_OF)),
+                        ["billing_account_id"])

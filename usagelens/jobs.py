@@ -29,7 +29,7 @@ from usagelens.operators import (
     versions,
 )
 from usagelens.plans import build, incremental, stores
-from usagelens.sources import RawTables, publish_view, workspace_dir
+from usagelens.sources import RawTables, publish_table, publish_view, workspace_dir
 
 AsOf = dt.date | str | None
 
@@ -94,33 +94,51 @@ def calendar_dimension(spark: SparkSession, folder: str | None = None) -> DataFr
     return publish_view(build_calendar(spark), "stg_date_spine")
 
 
+def _stored(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """With ``out_dir``, write ``df`` to ``out_dir/name`` (replaced in full) and
+    return the stored table registered as view ``name``; otherwise ``df``."""
+    if out_dir is None:
+        return df
+    return publish_table(df, f"{out_dir.rstrip('/')}/{name}", name)
+
+
 # --- activity series -------------------------------------------------------
 
-def daily_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def daily_active_users(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
     """Active, engaged users and minutes per day, gap-filled through ``as_of``."""
-    return activity.daily_active_users(staged_conversations(spark, folder), as_of)
+    return _stored(activity.daily_active_users(staged_conversations(spark, folder), as_of), out_dir, "int_daily_active_users")
 
 
-def weekly_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def weekly_active_users(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
     """Active, engaged users, minutes and conversations per user per observed week."""
-    return activity.weekly_active_users(staged_conversations(spark, folder), as_of)
+    return _stored(activity.weekly_active_users(staged_conversations(spark, folder), as_of), out_dir, "int_weekly_active_users")
 
 
 # --- account metrics -------------------------------------------------------
 
-def account_lifetime_metrics(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def account_lifetime_metrics(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
     """All-time users and usage per active external account (ten-bucket key)."""
-    return account_metrics(spark, folder, as_of).lifetime()
+    return _stored(account_metrics(spark, folder, as_of).lifetime(), out_dir, "int_billing_accounts_metrics_lifetime")
 
 
-def account_trailing_metrics(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def account_trailing_metrics(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
     """Signups and usage per active external account over 30, 60 and 90 days."""
-    return account_metrics(spark, folder, as_of).trailing()
+    return _stored(account_metrics(spark, folder, as_of).trailing(), out_dir, "int_billing_accounts_metrics_L30_60_90D")
 
 
-def account_metrics_mart(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    """Lifetime and trailing metrics side by side, with seat utilization."""
-    return account_metrics(spark, folder, as_of).mart()
+def account_metrics_mart(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
+    """Lifetime and trailing metrics side by side, with seat utilization.
+
+    With ``out_dir`` the two metric tables are stored there and the mart is
+    published as view ``mart_account_metrics`` over the stored tables.
+    """
+    m = account_metrics(spark, folder, as_of)
+    if out_dir is None:
+        return m.mart()
+    m.materialize()
+    life = _stored(m.lifetime(), out_dir, "int_billing_accounts_metrics_lifetime")
+    trail = _stored(m.trailing(), out_dir, "int_billing_accounts_metrics_L30_60_90D")
+    return publish_view(accounts.mart_from_tables(life, trail), "mart_account_metrics")
 
 
 def account_mart_real_keys(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
@@ -209,9 +227,9 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     return activity.late_arrival_profile(_tables(spark, folder).conversation())
 
 
-def daily_signups(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+def daily_signups(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
     """Ready signups per creation day, total and per segment, gap-filled through ``as_of``."""
-    return signups.daily_signups(staged_users(spark, folder), as_of)
+    return _stored(signups.daily_signups(staged_users(spark, folder), as_of), out_dir, "int_daily_signups")
 
 
 # --- reports over the series -----------------------------------------------
@@ -278,8 +296,8 @@ def approx_weekly_active_users(spark: SparkSession, folder: str, as_of: AsOf = N
 
 # --- personas --------------------------------------------------------------
 
-def persona_metrics(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return personas.persona_metrics(staged_personas(spark, folder), as_of)
+def persona_metrics(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
+    return _stored(personas.persona_metrics(staged_personas(spark, folder), as_of), out_dir, "int_persona_metrics")
 
 
 def persona_layer_count(spark: SparkSession, folder: str) -> DataFrame:
