@@ -139,14 +139,15 @@ def null_violations(users: DataFrame, conversations: DataFrame) -> DataFrame:
 def _flag_repeats(df: DataFrame, column: str, flag: str) -> DataFrame:
     """Mark rows whose non-NULL ``column`` value is repeated.
 
-    Rows with a NULL value get a key that is unique to the row, so they
-    spread over all partitions instead of meeting in the one partition that
-    every NULL key would hash to.
+    Rows with a NULL value get a key made from a hash of the whole row, so
+    they spread over all partitions instead of meeting in the one partition
+    that every NULL key would hash to; the key never matches a value, and it
+    is rebuilt identically if a task is retried.
     """
     reps = repeated_values(df, column).select(F.col(column).alias("_k"), F.lit(True).alias(flag))
     key = F.when(
         F.col(column).isNotNull(), F.concat(F.lit("v"), F.col(column).cast("string"))
-    ).otherwise(F.concat(F.lit("n"), F.monotonically_increasing_id().cast("string")))
+    ).otherwise(F.concat(F.lit("n"), F.xxhash64(*df.columns).cast("string")))
     reps = reps.select(F.concat(F.lit("v"), F.col("_k").cast("string")).alias("_k"), flag)
     return df.withColumn("_k", key).join(reps, "_k", "left").drop("_k")
 

@@ -8,22 +8,34 @@ from pyspark.sql import functions as F
 from usagelens.operators.quality import with_quarantine_reason
 from usagelens.sources.sinks import checkpointed
 
-# Files written per date partition; spreads a busy day over several tasks.
-FILES_PER_DATE = 4
+# Target rows per written file; a busy day is split over several writers.
+ROWS_PER_FILE = 2_000_000
 
 
-def write_conversations_by_date(conversations: DataFrame, path: str, files_per_date: int = FILES_PER_DATE) -> None:
+def write_conversations_by_date(conversations: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write staged conversations partitioned by ``conversation_date`` (start date).
 
     Only the partitions present in ``conversations`` are replaced, so a rerun
-    for some dates rewrites exactly those dates. Rows are spread over
-    ``files_per_date`` writers per date by a hash of the row key, so one busy
-    day never lands in a single task.
+    for some dates rewrites exactly those dates. Each date is split over
+    ``ceil(rows / rows_per_file)`` writers by a hash of the row, using a
+    per-date row count (one row per date, broadcast), so no single task
+    writes a whole busy day.
     """
-    out = conversations.withColumn("conversation_date", F.to_date("created_at"))
-    salt = F.pmod(F.xxhash64("conversation_id", "conversation_uuid", "updated_at"), F.lit(files_per_date))
+    day = F.to_date("created_at")
+    out = conversations.withColumn("conversation_date", day)
+    files = F.broadcast(
+        out.groupBy("conversation_date").agg(
+            F.ceil(F.count("*") / F.lit(rows_per_file)).cast("int").alias("_files")
+        )
+    )
+    # the salt hashes row content only, so a retried task rebuilds the same
+    # partitions (exact repeats share a file)
+    salt = F.pmod(F.xxhash64("conversation_id", "conversation_uuid", "owner_id", "created_at", "updated_at"),
+                  F.col("_files"))
     (
-        out.repartition("conversation_date", salt)
+        out.join(files, "conversation_date")
+        .repartition("conversation_date", salt)
+        .drop("_files")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("conversation_date")
