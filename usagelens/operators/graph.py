@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.operators.joins import HOT_KEY_MIN_ROWS, salted_join
+from usagelens.operators.joins import HOT_KEY_MIN_ROWS, key_counts, salted_join
 from usagelens.operators.versions import latest_user_versions
 from usagelens.sources.sinks import checkpointed
 
@@ -93,10 +93,12 @@ def invite_tree_sizes(raw_users: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN_
     """
     nodes = raw_users.select(F.col("ID").alias("u")).distinct()
     edges = checkpointed(invite_edges(raw_users))
+    # edges never change, so the per-node degree that decides hot nodes is counted once
+    degrees = checkpointed(key_counts(edges, "v"))
     labels = checkpointed(nodes.select("u", F.col("u").alias("label")))
     for _ in range(MAX_ROUNDS):
         nb = salted_join(edges, labels.select(F.col("u").alias("v"), F.col("label").alias("nl")), "v", ["u"],
-                         min_rows=hot_key_min_rows)
+                         min_rows=hot_key_min_rows, counts=degrees)
         cand = nb.groupBy("u").agg(F.min("nl").alias("nl"))
         hooked = labels.join(cand, "u", "left").select("u", F.least("label", F.coalesce("nl", "label")).alias("label"))
         lookup = hooked.select(F.col("u").alias("label"), F.col("label").alias("ll"))

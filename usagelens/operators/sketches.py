@@ -17,7 +17,6 @@ from usagelens.functions import day_bucket, week_bucket
 from usagelens.operators.activity import (
     live_conversations,
     observed_weeks,
-    period_rollup,
     user_period_activity,
 )
 from usagelens.operators.calendar import CALENDAR_END, CALENDAR_START, _date, spine_from
@@ -76,6 +75,3 @@ def approx_weekly_active_users(conversations: DataFrame, as_of: dt.date | str |
         "week_start_date",
         F.coalesce(F.hll_sketch_estimate("owners").cast("double"), F.lit(0.0)).alias("approx_weekly_active_users"),
     )
-
-
-__all__ = ["approx_daily_active_users", "approx_weekly_active_users", "daily_owner_sketches", "period_rollup"]
