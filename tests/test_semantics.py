@@ -172,3 +172,17 @@ def test_unparseable_user_text_fails_staging(spark, bad):
     users = staging.stage_users(user_rows(spark, [(1, "ready", bad, 1, False, None)]))
     with pytest.raises(Exception, match="unparseable"):
         users.select("created_at").collect()
+
+
+def test_rolling_series_starts_at_first_live_row_even_without_owner(spark):
+    conv = staging.stage_conversations(conversation_rows(spark, [
+        (1, "x", None, "2024-03-01 10:00:00", "2024-03-01 10:05:00", False),
+        (2, "y", 7, "2024-03-03 10:00:00", "2024-03-03 10:05:00", False),
+        (3, "z", 8, "2024-04-10 10:00:00", "2024-04-10 10:05:00", False),
+    ]))
+    out = rows_by(activity.rolling_active_users(conv, D(2024, 4, 10), 30), "date_key")
+    assert min(out) == D(2024, 3, 1) and len(out) == 41
+    assert out[D(2024, 3, 1)][1:] == (0, 0)
+    assert out[D(2024, 4, 1)][1:] == (0, 1)
+    assert out[D(2024, 4, 2)][1:] == (0, 0)
+    assert out[D(2024, 4, 10)][1:] == (1, 1)

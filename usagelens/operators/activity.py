@@ -211,7 +211,8 @@ def rolling_active_users(conversations: DataFrame, as_of: dt.date | str, days: i
         ).alias("e")
     ).select("e.*").groupBy("date_key").agg(F.sum("delta").alias("delta"))
     daily = od.groupBy("date_key").agg(F.count("*").alias("daily_active_users"))
-    first = od.agg(F.min("date_key").alias("first"))
+    # the series starts at the first live conversation, whoever (or no one) owns it
+    first = live_conversations(conversations).agg(F.min(day_bucket("created_at")).alias("first"))
     spine = spine_from(first, "first", as_of, "date_key", "1 DAY", None, None)
     # one row per calendar day: a running sum over the spine
     cal = Window.orderBy("date_key").rowsBetween(Window.unboundedPreceding, 0)
