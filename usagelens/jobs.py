@@ -223,6 +223,11 @@ def deleted_conversation_share_weekly(spark: SparkSession, folder: str) -> DataF
     return activity.deleted_conversation_share_weekly(staged_conversations(spark, folder))
 
 
+def weekly_top_owner_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week: the busiest owner's share of live conversation minutes."""
+    return activity.weekly_top_owner_share(staged_conversations(spark, folder))
+
+
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     return activity.late_arrival_profile(_tables(spark, folder).conversation())
 

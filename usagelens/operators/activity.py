@@ -345,3 +345,28 @@ def late_arrival_profile(raw_conversations: DataFrame, late_hours: float = 24.0)
         )
         .withColumn("late_share", F.col("late_rows") / F.col("rows_received"))
     )
+
+
+def weekly_top_owner_share(conversations: DataFrame) -> DataFrame:
+    """Per Monday week with live rows: the known owner with the most live minutes
+    (smallest id on ties), their minutes, all live minutes, and their share.
+
+    Shows how far one heavy owner, such as an integration account, drives a
+    week's usage. The share is NULL when the week's total is not positive.
+    """
+    act = user_period_activity(conversations, week_bucket("created_at"), "week_start_date", with_counts=False)
+    mins = F.coalesce(F.col("total_minutes"), F.lit(0))
+    known = F.col("owner_id").isNotNull()
+    best = F.max_by(F.struct(F.col("owner_id"), mins.alias("m")),
+                    F.when(known, F.struct(mins, -F.col("owner_id"))))
+    out = act.groupBy("week_start_date").agg(
+        best.alias("top"),
+        F.coalesce(F.sum("total_minutes"), F.lit(0)).cast("long").alias("total_minutes"),
+    )
+    return out.select(
+        "week_start_date",
+        F.col("top.owner_id").alias("top_owner_id"),
+        F.col("top.m").cast("long").alias("top_owner_minutes"),
+        "total_minutes",
+        F.when(F.col("total_minutes") > 0, F.col("top.m") / F.col("total_minutes")).alias("top_owner_share"),
+    )
