@@ -57,10 +57,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _value_counts(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
-    """Rows per (column, non-NULL value as text) for several columns in one pass.
+    """Rows per (column, value as text) for several columns in one pass, NULL included.
 
     The key columns are unpivoted into (column, value) pairs and counted with
-    one shuffle, instead of one scan and one shuffle per column.
+    one shuffle, instead of one scan and one shuffle per column. Each column's
+    NULL rows form one group, which map-side partial counting keeps small.
     """
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
@@ -68,50 +69,52 @@ def _value_counts(df: DataFrame, model: str, columns: list[str]) -> DataFrame:
     return (
         df.select(pairs.alias("p"))
         .select("p.column_name", "p.value")
-        .filter(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("occurrences"))
         .select(F.lit(model).alias("model"), "column_name", "value", "occurrences")
     )
 
 
+def _checked_columns(model: str) -> list[str]:
+    cols = [c for m, c in UNIQUE_CHECKS if m == model]
+    return cols + [c for m, c in NOT_NULL_CHECKS if m == model and c not in cols]
+
+
 def _repeats(models: dict[str, DataFrame]) -> DataFrame:
-    frames = []
-    for model, df in models.items():
-        cols = [c for m, c in UNIQUE_CHECKS if m == model]
-        frames.append(_value_counts(df, model, cols).filter(F.col("occurrences") > 1))
+    frames = [
+        _value_counts(df, model, [c for m, c in UNIQUE_CHECKS if m == model])
+        .filter(F.col("value").isNotNull() & (F.col("occurrences") > 1))
+        for model, df in models.items()
+    ]
     return _union(frames)
 
 
 def data_quality_tests(users: DataFrame, conversations: DataFrame) -> DataFrame:
     """Failure count of every declared check; ``passed`` when it is 0. Every check is reported.
 
-    Each table is read twice: once for all its uniqueness checks together and
-    once for all its NULL counts.
+    Each table is read once: one count per (column, value) gives both the
+    repeated values of the unique checks and the NULL rows of the not-NULL checks.
     """
     models = {"stg_users": users, "stg_conversation": conversations}
-    unique = _repeats(models).groupBy("model", "column_name").agg(F.count("*").alias("failures"))
-    nulls = _union([
-        df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for m, c in NOT_NULL_CHECKS if m == model])
-        .select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures"))
-            for m, c in NOT_NULL_CHECKS if m == model
-        ])).alias("r"))
-        .select(F.lit(model).alias("model"), "r.column_name", "r.failures")
-        for model, df in models.items()
-    ])
-    checks = df_of_checks(users.sparkSession)
-    found = unique.withColumn("test", F.lit("unique")).unionByName(nulls.withColumn("test", F.lit("not_null")))
-    out = checks.join(F.broadcast(found), ["model", "column_name", "test"], "left")
-    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
-    return out.orderBy("position").select("model", "column_name", "test", failures.alias("failures"),
-                                          (failures == 0).alias("passed"))
-
-
-def df_of_checks(spark) -> DataFrame:
-    """The declared checks, in report order."""
-    rows = [(i, m, c, t) for i, (m, c, t) in enumerate(CHECK_ORDER)]
-    return spark.createDataFrame(rows, "position int, model string, column_name string, test string")
+    frames = []
+    for model, df in models.items():
+        counts = _value_counts(df, model, _checked_columns(model))
+        v, n, col = F.col("value"), F.col("occurrences"), F.col("column_name")
+        checks = [(c, t) for m, c, t in CHECK_ORDER if m == model]
+        totals = counts.agg(*[
+            (F.count(F.when((col == c) & v.isNotNull() & (n > 1), 1)) if t == "unique"
+             else F.coalesce(F.sum(F.when((col == c) & v.isNull(), n)), F.lit(0))).cast("long").alias(f"{c}__{t}")
+            for c, t in checks
+        ])
+        rows = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("test"), F.col(f"{c}__{t}").alias("failures"))
+            for c, t in checks
+        ]))
+        frames.append(totals.select(rows.alias("r")).select(
+            F.lit(model).alias("model"), "r.column_name", "r.test", "r.failures",
+            (F.col("r.failures") == 0).alias("passed"),
+        ))
+    return _union(frames)
 
 
 def unique_violations(users: DataFrame, conversations: DataFrame) -> DataFrame:
