@@ -39,23 +39,28 @@ def _tables(spark: SparkSession, folder: str) -> RawTables:
 
 
 def staged_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw conversations staged (keys renamed, minute lengths derived)."""
     return staging.stage_conversations(_tables(spark, folder).conversation())
 
 
 def staged_users(spark: SparkSession, folder: str, account_buckets: int | None = staging.ACCOUNT_BUCKETS) -> DataFrame:
+    """Raw users staged with the given account bucketing (``None`` keeps the real key)."""
     return staging.stage_users(_tables(spark, folder).users(), account_buckets)
 
 
 def staged_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw billing accounts staged."""
     return staging.stage_billing_accounts(_tables(spark, folder).billing_accounts())
 
 
 def staged_personas(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw personas staged."""
     return staging.stage_personas(_tables(spark, folder).persona())
 
 
 def account_metrics(spark: SparkSession, folder: str, as_of: AsOf = None,
                     account_buckets: int | None = staging.ACCOUNT_BUCKETS) -> accounts.AccountMetrics:
+    """Shared account building blocks for one reporting date."""
     return accounts.AccountMetrics(
         staged_accounts(spark, folder),
         staged_users(spark, folder, account_buckets),
@@ -77,10 +82,12 @@ def stage_conversations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_billing_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged billing accounts, published as view ``stg_billing_accounts``."""
     return publish_view(staged_accounts(spark, folder), "stg_billing_accounts")
 
 
 def stage_personas(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged personas, published as view ``stg_persona``."""
     return publish_view(staged_personas(spark, folder), "stg_persona")
 
 
@@ -157,6 +164,7 @@ def trailing_signup_segments(spark: SparkSession, folder: str, as_of: AsOf = Non
 
 
 def approx_account_distinct_conversations(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """HyperLogLog estimates of distinct conversations and owners per account."""
     return account_metrics(spark, folder, as_of).approx_distinct()
 
 
@@ -166,60 +174,74 @@ def account_weekly_activity(spark: SparkSession, folder: str, as_of: AsOf = None
 
 
 def account_vs_average(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Seven lifetime metrics per account beside their mean over the mart."""
     return reports.account_vs_average(account_metrics_mart(spark, folder, as_of))
 
 
 def account_horizon_profile(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The trailing metrics in long form: account, metric, look-back, value."""
     return reports.account_horizon_profile(account_metrics_mart(spark, folder, as_of))
 
 
 def account_seat_overage(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Accounts with more users than paid seats, and by how many."""
     return reports.seat_overage(account_metrics_mart(spark, folder, as_of))
 
 
 def seat_utilization_ranking(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The ten accounts with the highest seat utilization."""
     return reports.seat_utilization_ranking(account_metrics_mart(spark, folder, as_of))
 
 
 def account_activity_by_plan(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The mart rolled up per subscription type."""
     return reports.activity_by_plan(account_metrics_mart(spark, folder, as_of), staged_accounts(spark, folder))
 
 
 # --- more activity ---------------------------------------------------------
 
 def monthly_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Active and engaged users and minutes per calendar month, gap-filled."""
     return activity.monthly_active_users(staged_conversations(spark, folder), as_of)
 
 
 def user_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (day, owner): distinct live conversations, minutes, engagement."""
     return activity.user_daily_activity(staged_conversations(spark, folder))
 
 
 def user_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (Monday week, owner): distinct live conversations, minutes, engagement."""
     return activity.user_weekly_activity(staged_conversations(spark, folder))
 
 
 def rolling_30day_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Per day: owners active that day and in the 30 days ending that day."""
     return activity.rolling_active_users(staged_conversations(spark, folder), as_of, 30)
 
 
 def replica_usage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Live conversations, owners and minutes per (day, replica)."""
     return activity.replica_usage_daily(staged_conversations(spark, folder))
 
 
 def user_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time live usage per known owner."""
     return activity.user_lifetime_summary(staged_conversations(spark, folder))
 
 
 def top_users_by_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 owners with the most live minutes."""
     return activity.top_users_by_minutes(staged_conversations(spark, folder), 100)
 
 
 def longest_daily_streak(spark: SparkSession, folder: str) -> DataFrame:
+    """Each owner's longest run of consecutive active days."""
     return activity.longest_daily_streak(staged_conversations(spark, folder))
 
 
 def deleted_conversation_share_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly share of rows every activity metric drops (deleted or unknown flag)."""
     return activity.deleted_conversation_share_weekly(staged_conversations(spark, folder))
 
 
@@ -229,6 +251,7 @@ def weekly_top_owner_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loader arrival day: rows received, late rows and worst lateness."""
     return activity.late_arrival_profile(_tables(spark, folder).conversation())
 
 
@@ -240,39 +263,48 @@ def daily_signups(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir:
 # --- reports over the series -----------------------------------------------
 
 def daily_engagement_rate(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The daily series with engaged / active users."""
     return reports.daily_engagement_rate(daily_active_users(spark, folder, as_of))
 
 
 def weekly_engagement_rate(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The weekly series with engaged / active users."""
     return reports.weekly_engagement_rate(weekly_active_users(spark, folder, as_of))
 
 
 def daily_activity_summary_stats(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Distribution summary of daily active and engaged users."""
     return reports.describe_metrics(daily_active_users(spark, folder, as_of),
                                     ["daily_active_users", "daily_engaged_users"])
 
 
 def weekly_duration_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Total and mean weekly minutes, and mean minutes per active user-week."""
     return reports.weekly_duration_summary(weekly_active_users(spark, folder, as_of))
 
 
 def weekly_frequency_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Sum and mean over weeks of conversations per user."""
     return reports.weekly_frequency_summary(weekly_active_users(spark, folder, as_of))
 
 
 def weekly_conversation_volume(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Weekly conversation volume: conversations per user times active users."""
     return reports.weekly_conversation_volume(weekly_active_users(spark, folder, as_of))
 
 
 def first_five_daily_rows(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The first five days of the daily series."""
     return reports.first_rows(daily_active_users(spark, folder, as_of), "date_key", 5)
 
 
 def week_over_week_active_change(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Weekly active users against the week seven days earlier."""
     return reports.week_over_week_change(weekly_active_users(spark, folder, as_of))
 
 
 def weekly_active_trend_fit(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Least-squares growth of weekly active users per week."""
     return reports.trend_fit(weekly_active_users(spark, folder, as_of))
 
 
@@ -284,50 +316,61 @@ def _live_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversation_length_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distribution of live conversation lengths."""
     return reports.length_distribution(_live_minutes(spark, folder))
 
 
 def approx_conversation_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of live conversation lengths."""
     return reports.approx_length_quantiles(_live_minutes(spark, folder))
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Daily active and engaged users from HyperLogLog sketches."""
     return sketches.approx_daily_active_users(staged_conversations(spark, folder), as_of)
 
 
 def approx_weekly_active_users(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Weekly active users merged from daily HyperLogLog sketches."""
     return sketches.approx_weekly_active_users(staged_conversations(spark, folder), as_of)
 
 
 # --- personas --------------------------------------------------------------
 
 def persona_metrics(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
+    """Prompt and context sizes and ages of published personas."""
     return _stored(personas.persona_metrics(staged_personas(spark, folder), as_of), out_dir, "int_persona_metrics")
 
 
 def persona_layer_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level keys of each published persona's layers object."""
     return personas.persona_layer_count(staged_personas(spark, folder))
 
 
 def persona_owner_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per persona owner: personas, published personas, prompt size, last update."""
     return personas.persona_owner_summary(staged_personas(spark, folder))
 
 
 def persona_conversation_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Live conversations, minutes and owners per persona."""
     return personas.persona_conversation_usage(staged_personas(spark, folder), staged_conversations(spark, folder))
 
 
 # --- quality ---------------------------------------------------------------
 
 def data_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure counts of the declared uniqueness and not-NULL checks."""
     return quality.data_quality_tests(staged_users(spark, folder), staged_conversations(spark, folder))
 
 
 def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repeated value of the columns declared unique."""
     return quality.unique_violations(staged_users(spark, folder), staged_conversations(spark, folder))
 
 
 def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows breaking the declared not-NULL checks."""
     return quality.null_violations(staged_users(spark, folder), staged_conversations(spark, folder))
 
 
@@ -339,6 +382,7 @@ def conversation_key_quarantine(spark: SparkSession, folder: str, out_dir: str |
 
 
 def users_timestamp_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """User rows whose timestamp text would stop staging."""
     return quality.users_timestamp_validation(_tables(spark, folder).users())
 
 
@@ -373,29 +417,36 @@ def partitioned_conversation_store(spark: SparkSession, folder: str, out_dir: st
 
 
 def user_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Status pairs between consecutive versions of each user."""
     return versions.user_status_transitions(_tables(spark, folder).users())
 
 
 def signup_to_first_conversation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: signup, first live conversation and days between."""
     return cohorts.signup_to_first_conversation(staged_users(spark, folder), staged_conversations(spark, folder))
 
 
 def weekly_signup_cohort_retention(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Share of each weekly signup cohort active in each later week."""
     return cohorts.weekly_signup_cohort_retention(staged_users(spark, folder), staged_conversations(spark, folder),
                                                   as_of)
 
 
 def invite_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's first inviter up the chain and the steps to it."""
     return graph.invite_chain_roots(_tables(spark, folder).users())
 
 
 def invite_tree_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's invitation network (smallest member id) and its size."""
     return graph.invite_tree_sizes(_tables(spark, folder).users())
 
 
 def user_engagement_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Owners segmented by k-means on usage features."""
     return modeling.user_engagement_clusters(staged_conversations(spark, folder), staged_users(spark, folder))
 
 
 def daily_active_forecast(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Daily active users forecast for the four weeks after ``as_of``."""
     return modeling.daily_active_forecast(daily_active_users(spark, folder, as_of), as_of)
