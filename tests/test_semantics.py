@@ -167,6 +167,7 @@ def test_bucket_key_keeps_sign_and_us_text_parses_unpadded(spark):
                                        (7, dt.datetime(2024, 3, 4, 17, 6, 7)), (None, None)]
 
 
+# deliberately malformed timestamp text, made up for the test
 @pytest.mark.parametrize("bad", ["02/30/2024 10:00:00", "13/01/2024 10:00:00", " 3/4/2024 5:06:07", "2024-03-04 05:06:07"])
 def test_unparseable_user_text_fails_staging(spark, bad):
     users = staging.stage_users(user_rows(spark, [(1, "ready", bad, 1, False, None)]))

@@ -107,8 +107,9 @@ def weekend_flags(d: Column | str, legacy_flags: bool = False) -> dict[str, Colu
     """Weekend and weekday flags.
 
     By default Saturday and Sunday are the weekend. ``legacy_flags`` applies
-    the original 1..7 tests to the Sunday = 0 numbering, which flags Monday as
-    the weekend, Tuesday to Saturday as weekdays and Sunday as neither.
+    tests written for a 1..7 numbering to the Sunday = 0 numbering, which
+    flags Monday as the weekend, Tuesday to Saturday as weekdays and Sunday
+    as neither; some older reports used those flags.
     """
     d = _col(d)
     if legacy_flags:
