@@ -43,3 +43,21 @@ def test_lookback_counts_are_nested(spark, odd_dir):
             assert r["conversation_count_90d"] <= r["total_conversation_count"]
             assert r["engaged_conversation_count"] <= r["total_conversation_count"]
             assert r["user_signups_90d"] <= r["total_user_count"]
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
+    names = {"daily_active_users": ["date_key"], "account_metrics_mart": ["billing_account_id"],
+             "stage_users": None, "weekly_active_trend_fit": None, "account_activity_by_plan": ["subscription_type"]}
+    base = {}
+    for n in names:
+        fn = getattr(jobs, n)
+        base[n] = spark_pdf(fn(spark, odd_dir, AS_OF) if n != "stage_users" else fn(spark, odd_dir))
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false" if ansi == "true" else "true")
+        for n, key in names.items():
+            fn = getattr(jobs, n)
+            got = spark_pdf(fn(spark, odd_dir, AS_OF) if n != "stage_users" else fn(spark, odd_dir))
+            assert_frames_equal(got, base[n], key)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
