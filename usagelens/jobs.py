@@ -173,6 +173,12 @@ def account_weekly_activity(spark: SparkSession, folder: str, as_of: AsOf = None
     return account_metrics(spark, folder, as_of).weekly_activity(staged_conversations(spark, folder))
 
 
+def account_active_owner_trend(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Owners active in the last 30 days against the 30 before, per account, with a risk flag."""
+    return accounts.account_active_owner_trend(staged_accounts(spark, folder), staged_users(spark, folder),
+                                               staged_conversations(spark, folder), as_of)
+
+
 def account_vs_average(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Seven lifetime metrics per account beside their mean over the mart."""
     return reports.account_vs_average(account_metrics_mart(spark, folder, as_of))

@@ -403,3 +403,40 @@ def mart_from_tables(lifetime: DataFrame, trailing: DataFrame) -> DataFrame:
         "average_conversation_length_minutes",
         *metric_cols,
     )
+
+
+def account_active_owner_trend(accounts: DataFrame, users: DataFrame, conversations: DataFrame,
+                               as_of: dt.date | str | None = None, days: int = 30) -> DataFrame:
+    """Per active external account: owners active in the last ``days`` days against
+    the ``days`` days before, and whether the account lost half or more of them.
+
+    An owner is active in the recent window with a live conversation at most
+    ``days`` midnights before ``as_of`` (future rows included, as in the
+    look-back metrics), and in the previous window with one between ``days + 1``
+    and ``2 * days`` midnights before. Owners are reduced to one row each
+    before meeting the user links, so the join cannot skew.
+    """
+    age = _age("created_at", as_of)
+    per_owner = (
+        conversations.filter(is_live("is_deleted") & F.col("owner_id").isNotNull())
+        .groupBy("owner_id")
+        .agg(
+            F.max(age <= days).alias("recent"),
+            F.max((age > days) & (age <= 2 * days)).alias("previous"),
+        )
+    )
+    links = _links(user_account_facts(users, as_of))
+    counts = per_owner.join(links, "owner_id").groupBy("billing_account_id").agg(
+        F.count(F.when(F.col("recent"), 1)).alias("active_owners_recent"),
+        F.count(F.when(F.col("previous"), 1)).alias("active_owners_previous"),
+    )
+    out = account_base(accounts, as_of).join(counts, "billing_account_id", "left")
+    recent = zero_fill("active_owners_recent").cast("long")
+    previous = zero_fill("active_owners_previous").cast("long")
+    return out.select(
+        "billing_account_id",
+        recent.alias("active_owners_recent"),
+        previous.alias("active_owners_previous"),
+        ratio(recent, previous).alias("recent_to_previous"),
+        ((previous > 0) & (recent * 2 <= previous)).alias("at_risk"),
+    )
