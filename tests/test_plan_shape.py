@@ -11,10 +11,10 @@ from usagelens import jobs
 AS_OF = dt.date(2025, 6, 30)
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "simple") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain()
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -33,13 +33,15 @@ def test_no_python_and_no_nested_loops(spark, sf_small, name):
 
 
 def test_live_filter_and_pruning_reach_the_scan(spark, sf_small):
-    text = plan(jobs.daily_active_users(spark, sf_small, AS_OF))
-    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "conversation.parquet" in line]
+    text = plan(jobs.daily_active_users(spark, sf_small, AS_OF), "formatted")
+    scans = [block for block in text.split("\n\n") if block.lstrip().startswith("(") and "Scan parquet" in block
+             and "conversation.parquet" in block]
     assert scans
-    for line in scans:
+    for block in scans:
+        pushed = next(line for line in block.splitlines() if line.startswith("PushedFilters"))
         # "is_deleted exactly false" reaches Parquet as a pushed predicate
-        assert "PushedFilters: [IsNotNull(is_deleted), Not(EqualTo(is_deleted,true))" in line
-        read = line.split("ReadSchema: ")[1]
+        assert "IsNotNull(is_deleted)" in pushed and "Not(EqualTo(is_deleted,true))" in pushed
+        read = next(line for line in block.splitlines() if line.startswith("ReadSchema"))
         assert "context_override" not in read and "webhook_url" not in read
 
 
