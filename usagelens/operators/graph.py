@@ -20,14 +20,22 @@ from usagelens.sources.sinks import checkpointed
 MAX_ROUNDS = 64
 
 
-def inviters(raw_users: DataFrame) -> DataFrame:
+def _known(df: DataFrame, key: str, ids: DataFrame, salt_cols: list[str],
+           hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """``df`` with ``_known``: whether ``key`` is a user id. Salted, since one
+    popular inviter can hold a large share of the rows."""
+    marks = ids.select(F.col("id").alias(key), F.lit(True).alias("_known"))
+    return salted_join(df, marks, key, salt_cols, "left", min_rows=hot_key_min_rows).withColumn(
+        "_known", F.coalesce("_known", F.lit(False))
+    )
+
+
+def inviters(raw_users: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Per distinct user id: the inviter on its newest version, kept only when that
     inviter is itself a user id (``parent`` is NULL otherwise)."""
     latest = latest_user_versions(raw_users).select(F.col("ID").alias("id"), F.col("INVITED_BY").alias("inv"))
-    ids = latest.select(F.col("id").alias("inv"))
-    return latest.join(ids, "inv", "left_semi").select("id", F.col("inv").alias("parent")).unionByName(
-        latest.join(ids, "inv", "left_anti").select("id", F.lit(None).cast("long").alias("parent"))
-    )
+    flagged = _known(latest, "inv", latest.select("id"), ["id"], hot_key_min_rows)
+    return flagged.select("id", F.when(F.col("_known"), F.col("inv")).alias("parent"))
 
 
 def invite_chain_roots(raw_users: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
@@ -38,7 +46,7 @@ def invite_chain_roots(raw_users: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN
     in about log2(L) rounds. Users on or leading into a cycle never reach a
     root; they get NULL root and depth.
     """
-    par = inviters(raw_users)
+    par = inviters(raw_users, hot_key_min_rows)
     # ``done`` implies that ``ptr`` is a root. While some user outside a cycle is
     # unresolved, the shallowest one points at a root or a resolved ancestor,
     # so every round resolves at least one user; a round that resolves none
@@ -70,15 +78,14 @@ def invite_chain_roots(raw_users: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN
     )
 
 
-def invite_edges(raw_users: DataFrame) -> DataFrame:
+def invite_edges(raw_users: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Undirected edges (both directions) between a user id and an inviter that is a
     user id too, from any row, without self loops."""
-    ids = raw_users.select(F.col("ID").alias("v")).distinct()
-    e = (
-        raw_users.select(F.col("ID").alias("u"), F.col("INVITED_BY").alias("v"))
-        .filter(F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-        .join(ids, "v", "left_semi")
+    ids = raw_users.select(F.col("ID").alias("id")).distinct()
+    e = raw_users.select(F.col("ID").alias("u"), F.col("INVITED_BY").alias("v")).filter(
+        F.col("v").isNotNull() & (F.col("u") != F.col("v"))
     )
+    e = _known(e, "v", ids, ["u"], hot_key_min_rows).filter("_known").select("u", "v")
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
@@ -92,7 +99,7 @@ def invite_tree_sizes(raw_users: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN_
     logarithmic on chains.
     """
     nodes = raw_users.select(F.col("ID").alias("u")).distinct()
-    edges = checkpointed(invite_edges(raw_users))
+    edges = checkpointed(invite_edges(raw_users, hot_key_min_rows))
     # edges never change, so the per-node degree that decides hot nodes is counted once
     degrees = checkpointed(key_counts(edges, "v"))
     labels = checkpointed(nodes.select("u", F.col("u").alias("label")))
