@@ -187,3 +187,27 @@ def test_rolling_series_starts_at_first_live_row_even_without_owner(spark):
     assert out[D(2024, 4, 1)][1:] == (0, 1)
     assert out[D(2024, 4, 2)][1:] == (0, 0)
     assert out[D(2024, 4, 10)][1:] == (1, 1)
+
+
+def test_sessions_stitch_across_hours_and_midnight(spark):
+    from usagelens.operators import sessions
+
+    conv = staging.stage_conversations(conversation_rows(spark, [
+        (1, "a", 5, "2024-03-01 10:50:00", "2024-03-01 10:55:00", False),
+        (2, "b", 5, "2024-03-01 11:10:00", "2024-03-01 11:20:00", False),
+        (3, "c", 5, "2024-03-01 11:45:00", "2024-03-01 11:46:00", False),
+        (4, "d", 5, "2024-03-01 23:50:00", "2024-03-02 00:01:00", False),
+        (5, "e", 5, "2024-03-02 00:10:00", "2024-03-02 00:12:00", False),
+        (6, "f", 5, "2024-03-02 09:00:00", None, False),
+        (6, "f", 5, "2024-03-02 09:00:00", "2024-03-02 09:04:00", False),
+        (7, "g", 6, "2024-03-01 11:00:00", "2024-03-01 11:01:00", False),
+    ]))
+    ids = {r["conversation_id"]: r["session_id"] for r in sessions.conversation_sessions(conv, 30, 3600).collect()
+           if r["owner_id"] == 5}
+    # 10:50 and 11:10 share a session; 11:45 is 35 minutes after 11:10; the
+    # 23:50 session runs past midnight into 00:10
+    assert ids == {1: 1, 2: 1, 3: 2, 4: 3, 5: 3, 6: 4}
+    daily = {(r["activity_date"], r["owner_id"]): tuple(r)[2:] for r in sessions.user_daily_sessions(conv).collect()}
+    assert daily[(D(2024, 3, 1), 5)] == (3, 5, 2, 30 + 1 + 22)
+    assert daily[(D(2024, 3, 2), 5)] == (1, 2, 2, 4)
+    assert daily[(D(2024, 3, 1), 6)] == (1, 1, 1, 1)

@@ -23,6 +23,7 @@ from usagelens.operators import (
     personas,
     quality,
     reports,
+    sessions,
     signups,
     sketches,
     staging,
@@ -256,6 +257,11 @@ def weekly_top_owner_share(spark: SparkSession, folder: str) -> DataFrame:
     return activity.weekly_top_owner_share(staged_conversations(spark, folder))
 
 
+def user_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (day, owner): usage sessions split by 30 idle minutes between starts."""
+    return sessions.user_daily_sessions(staged_conversations(spark, folder))
+
+
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per loader arrival day: rows received, late rows and worst lateness."""
     return activity.late_arrival_profile(_tables(spark, folder).conversation())
