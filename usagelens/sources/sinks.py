@@ -67,3 +67,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh workspace folder and read back.
+
+    Unlike a checkpoint, the result has size estimates of its own, so that loops
+    of joins don't multiply the estimates of earlier rounds.
+    """
+    path = workspace_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
