@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import fingerprints, language, merge_dropout, mixing, near_duplicates, repetition, sharding, url_filter, warc
+from usagelens.llm import fingerprints, language, merge_dropout, mixing, near_duplicates, ngram_model, repetition, sharding, url_filter, warc
 from usagelens.sources.sinks import workspace_dir
 
 
@@ -96,3 +96,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of exact and near copies that each document belongs to, and whether it is the one kept."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    return ngram_model.score(docs, ~_held_out(5)).withColumn("held_out", F.coalesce(_held_out(5), F.lit(False)))

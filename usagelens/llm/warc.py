@@ -67,7 +67,7 @@ def parse_record(record: bytes) -> dict:
     }
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
     """The store and path of a folder; Hadoop writes a local one with a single slash."""
     return fs.FileSystem.from_uri("file://" + folder.removeprefix("file:") if folder.startswith("file:/") and folder[6:7] != "/" else folder)
 
@@ -90,7 +90,7 @@ def write(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, id_col: str
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, root = _open(folder)
+        place, root = open_store(folder)
         archive, out, offset = "", None, 0
         for batch in batches:
             rows = []
@@ -137,7 +137,7 @@ def read(selected: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     response) and ``payload`` (null for revisits, and if ``payloads`` is false).
     """
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, root = _open(folder)
+        place, root = open_store(folder)
         schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                             ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
         rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("archive", "offset", "length"))))
