@@ -172,6 +172,22 @@ def _key(block: str) -> str:
     return xxhash.xxh3_128_hexdigest(block)
 
 
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answers of a task's shards, whose rows follow each other."""
+    number, parts = None, []
+    for batch in batches:
+        shards = batch["shard"].to_numpy()
+        cuts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1])) if len(batch) else np.zeros(0, np.int64)
+        for start, stop in zip(cuts.tolist(), [*cuts[1:].tolist(), len(batch)]):
+            if parts and shards[start] != number:
+                yield from _answer(pa.Table.from_batches(parts)).to_batches()
+                parts = []
+            number = shards[start]
+            parts.append(batch.slice(start, stop - start))
+    if parts:
+        yield from _answer(pa.Table.from_batches(parts)).to_batches()
+
+
 def _answer(shard: pa.Table) -> pa.Table:
     """Totals over all blocks for everything that the blocks sent to one shard."""
     out = []
@@ -224,7 +240,7 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), _SENT)], schema=_SENT)
 
     sent = rows.mapInArrow(send, "shard int, block string, pairs boolean, hashes binary, counts binary")
-    totals = sent.groupBy("shard").applyInArrow(_answer, _TOTALS)
+    totals = sent.repartition(size, "shard").sortWithinPartitions("shard").mapInArrow(_answers, _TOTALS)
     totals.repartition(size, "block").write.partitionBy("block").parquet(f"{folder}/totals")
     stored = spark.read.schema(_TOTALS).parquet(f"{folder}/totals").filter("block = 'all'")
     tokens, vocabulary = stored.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("vocabulary"), F.lit(0))).first()

@@ -62,7 +62,7 @@ def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def mix64(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Spread 64-bit integers evenly over 64 bits; one-to-one for a given seed."""
-    x = x.astype(np.uint64) + np.uint64((seed * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) & 0xFFFFFFFFFFFFFFFF)
+    x = x.astype(np.uint64) + np.uint64((seed * 0xA24BAED4963EE407 + 0x632BE59BD9B4E019) & 0xFFFFFFFFFFFFFFFF)
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))

@@ -110,20 +110,15 @@ class UrlModel:
     base_rate: float
 
 
-def _risks(urls: DataFrame, rates: dict[str, tuple[int, int]], base_rate: float, own: Column | None = None) -> DataFrame:
-    """``urls`` with the smoothed block rate of each suffix and word; ``own`` is a label to leave out of them.
-
-    Leaving a training URL's own label out keeps the trees from reading it back.
-    """
+def _risks(urls: DataFrame, rates: dict[str, tuple[int, int]], base_rate: float) -> DataFrame:
+    """``urls`` with the smoothed block rate of each suffix and word."""
     table = urls.sparkSession.createDataFrame(
         [(rates,)] if rates else [({"": (0, 0)},)], "rates map<string, struct<blocked:long,n:long>>")
     known = urls.crossJoin(F.broadcast(table))  # one row
-    less, one = (F.lit(0), 0) if own is None else (own, 1)
 
     def risk(part: Column) -> Column:
         found = F.col("rates")[part]
-        seen = F.coalesce(found["n"] - one, F.lit(0))
-        return (F.coalesce(found["blocked"] - less, F.lit(0)) + 2 * base_rate) / (seen + 2)
+        return (F.coalesce(found["blocked"], F.lit(0)) + 2 * base_rate) / (F.coalesce(found["n"], F.lit(0)) + 2)
 
     return known.withColumn("suffix_risks", F.transform(_suffixes(F.col("host")), risk)).drop("rates")
 
@@ -132,7 +127,8 @@ def train(labelled: DataFrame, url_col: str = "url", blocked_col: str = "blocked
     """Learn from URLs labelled as blocked or not; rows with a null in either column are left out.
 
     Of more than ``max_urls`` rows a sample of about that many is used, chosen by
-    the hash of the URL.
+    the hash of the URL. One half of them gives the block rates and the other half
+    trains the trees, which so can't read a label back from its own statistics.
     """
     rows = labelled.select(quoted(url_col).alias("url"), quoted(blocked_col).cast("int").alias("blocked")).dropna()
     total, blocked = rows.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0))).first()
@@ -141,12 +137,14 @@ def train(labelled: DataFrame, url_col: str = "url", blocked_col: str = "blocked
         parts = 1 << 20
         rows = rows.filter(F.pmod(F.xxhash64("url"), F.lit(parts)) < int(parts * max_urls / total))
     rows = rows.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    top = rows.select("blocked", F.explode(_suffixes(F.col("host"))).alias("part")).groupBy("part").agg(
+    half = F.pmod(F.xxhash64("url", F.lit(1)), F.lit(2))
+    top = rows.filter(half == 0).select("blocked", F.explode(_suffixes(F.col("host"))).alias("part")).groupBy("part").agg(
         F.sum("blocked").alias("blocked"), F.count("*").alias("n")).orderBy(F.desc("n"), "part").limit(MAX_STATISTICS).collect()
     rates = {r["part"]: (r["blocked"], r["n"]) for r in top}
-    if blocked in (0, total):
+    rows = rows.filter(half == 1)
+    if rows.agg(F.count_distinct("blocked")).first()[0] < 2:
         return UrlModel(None, rates, base_rate)
-    table, names = _features(_risks(rows, rates, base_rate, F.col("blocked")))
+    table, names = _features(_risks(rows, rates, base_rate))
     trees = GBTClassifier(labelCol="blocked", featuresCol="features", maxIter=15, maxDepth=4, stepSize=0.3, seed=7)
     model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), trees]).fit(
         table.select("blocked", *names))
