@@ -79,3 +79,11 @@ def test_graph_jobs_match_brute_force_on_odd_rows(spark, odd_dir):
     assert roots == brute_roots(rows)
     comps = {r["user_id"]: (r["component_id"], r["component_size"]) for r in graph.invite_tree_sizes(users).collect()}
     assert comps == brute_components(rows)
+
+
+def test_a_long_chain_is_one_network(spark):
+    # made-up users: 1 is invited by 70, and every other user by the one after the first
+    users = [(i, "ready", "01/01/2024 00:00:00", 1, False, inv) for i, inv in [(1, 70), *((i, i - 1) for i in range(3, 71))]]
+    users.append((2, "ready", "01/01/2024 00:00:00", 1, False, None))
+    got = {(r["component_id"], r["component_size"]) for r in graph.invite_tree_sizes(user_rows(spark, users)).collect()}
+    assert got == {(1, 70)}

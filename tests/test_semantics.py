@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import account_rows, conversation_rows, user_rows
 from usagelens.functions import bucket_key, minutes_between, parse_us_timestamp, weekend_flags
+from usagelens.operators.joins import hot_keys
 from usagelens.operators import accounts, activity, reports, signups, staging
 
 AS_OF = dt.date(2024, 3, 19)
@@ -211,3 +212,14 @@ def test_sessions_stitch_across_hours_and_midnight(spark):
     assert daily[(D(2024, 3, 1), 5)] == (3, 5, 2, 30 + 1 + 22)
     assert daily[(D(2024, 3, 2), 5)] == (1, 2, 2, 4)
     assert daily[(D(2024, 3, 1), 6)] == (1, 1, 1, 1)
+
+
+@pytest.mark.parametrize("text", ["3/4/2024 5:6:60", "3/4/2024 5:6:7\n"])
+def test_timestamp_text_with_a_61st_second_or_a_line_break_is_rejected(spark, text):
+    row = spark.createDataFrame([(text,)], "t string").select(parse_us_timestamp("t", strict=False).alias("t"))
+    assert row.first()["t"] is None
+
+
+def test_more_than_64_hot_keys_are_all_split(spark):
+    rows = spark.range(300).selectExpr("id % 100 AS k", "id")
+    assert hot_keys(rows, "k", min_rows=3).count() == 100

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Month-first text as exported by the user table: month/day/year then a 24-hour
 # clock, each field with or without zero padding, the year with four digits.
-US_TIMESTAMP_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+US_TIMESTAMP_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):([0-5]?\d)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.operators.joins import HOT_KEY_MIN_ROWS, key_counts, salted_join
+from usagelens.operators.components import connected_components
+from usagelens.operators.joins import HOT_KEY_MIN_ROWS, salted_join
 from usagelens.operators.versions import latest_user_versions
-from usagelens.sources.sinks import checkpointed
-
-# Upper bound on rounds; pointer jumping needs about log2(longest chain).
-MAX_ROUNDS = 64
+from usagelens.sources.sinks import checkpointed, materialized
 
 
 def _known(df: DataFrame, key: str, ids: DataFrame, salt_cols: list[str],
@@ -58,7 +56,7 @@ def invite_chain_roots(raw_users: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN
         F.col("parent").isNull().alias("done"),
     ))
     resolved = state.filter("done").count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         targets = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("ptr2"),
                                F.col("dist").alias("dist2"), F.col("done").alias("done2"))
         todo = state.filter(~F.col("done"))
@@ -92,31 +90,12 @@ def invite_edges(raw_users: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN_ROWS)
 def invite_tree_sizes(raw_users: DataFrame, hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Connected invitation networks: each user's smallest member id and network size.
 
-    Min-label propagation with shortcutting: every round a node takes the
-    smallest label among itself and its neighbours, then jumps to its label's
-    label. Labels only decrease and stay inside the component, so the loop
-    stops at the component minimum; shortcutting keeps the round count near
-    logarithmic on chains.
+    A user without an inviter or invited users is a network of its own.
     """
     nodes = raw_users.select(F.col("ID").alias("u")).distinct()
-    edges = checkpointed(invite_edges(raw_users, hot_key_min_rows))
-    # edges never change, so the per-node degree that decides hot nodes is counted once
-    degrees = checkpointed(key_counts(edges, "v"))
-    labels = checkpointed(nodes.select("u", F.col("u").alias("label")))
-    for _ in range(MAX_ROUNDS):
-        nb = salted_join(edges, labels.select(F.col("u").alias("v"), F.col("label").alias("nl")), "v", ["u"],
-                         min_rows=hot_key_min_rows, counts=degrees)
-        cand = nb.groupBy("u").agg(F.min("nl").alias("nl"))
-        hooked = labels.join(cand, "u", "left").select("u", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        lookup = hooked.select(F.col("u").alias("label"), F.col("label").alias("ll"))
-        jumped = salted_join(hooked, lookup, "label", ["u"], "left", min_rows=hot_key_min_rows).select(
-            "u", F.least("label", F.coalesce("ll", "label")).alias("label")
-        )
-        new = checkpointed(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "u").filter(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
+    found = connected_components(invite_edges(raw_users, hot_key_min_rows), "u", "v")
+    labels = materialized(nodes.join(found, F.col("u") == F.col("node"), "left").select(
+        "u", F.coalesce("component", "u").alias("label")), "networks")
     sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
     return salted_join(labels, sizes, "label", ["u"], min_rows=hot_key_min_rows).select(
         F.col("u").alias("user_id"), F.col("label").alias("component_id"), F.col("component_size").cast("long")

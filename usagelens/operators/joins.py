@@ -3,8 +3,8 @@
 Conversation facts are heavily skewed on their owner: one integration user
 can own a third of all rows. A plain sort-merge join on the owner would send
 that third to a single task. ``salted_join`` finds the heaviest keys with one
-partially aggregated count (only the top ``top_n`` keys are kept, so the list
-is bounded and safe to broadcast), spreads each hot key's rows over several
+partially aggregated count (there is at most one such key for every
+``min_rows`` rows, which bounds the list that is broadcast), spreads each hot key's rows over several
 salt values derived from row content (deterministic, so a retried task
 rebuilds exactly the same partitions), and copies the other side's rows for
 those keys once per salt. Keys that are not hot join as usual.
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 # A key is split when it has at least this many rows on the large side.
 HOT_KEY_MIN_ROWS = 1_000_000
-# At most this many keys are treated as hot; the list is broadcast.
-HOT_KEY_TOP_N = 64
 # Upper bound on the number of pieces one hot key is split into; by default
 # the session's shuffle partition count, so a key holding a third of a very
 # large table is cut into as many pieces as the shuffle has partitions.
@@ -38,17 +36,15 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS, top_n: int = HOT_KEY_TOP_N,
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS,
              max_salts: int | None = MAX_SALTS, counts: DataFrame | None = None) -> DataFrame:
-    """At most ``top_n`` keys with ``min_rows`` rows or more, and how many salts each
+    """All keys with ``min_rows`` rows or more, and how many salts each
     gets: one per ``min_rows`` rows, at most ``max_salts``. ``counts`` may hold
     precomputed ``(key, _rows)`` counts."""
     max_salts = _salt_limit(df, max_salts)
     counts = key_counts(df, key) if counts is None else counts
     return (
         counts.filter(F.col("_rows") >= F.lit(min_rows))
-        .orderBy(F.desc("_rows"))
-        .limit(top_n)
         .select(
             key,
             F.least(F.lit(max_salts), F.ceil(F.col("_rows") / F.lit(min_rows))).cast("int").alias("_salts"),
@@ -63,7 +59,6 @@ def salted_join(
     salt_cols: Sequence[str],
     how: str = "inner",
     min_rows: int = HOT_KEY_MIN_ROWS,
-    top_n: int = HOT_KEY_TOP_N,
     max_salts: int | None = MAX_SALTS,
     hot_from: DataFrame | None = None,
     counts: DataFrame | None = None,
@@ -81,7 +76,7 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     source = big if hot_from is None else hot_from.select(key)
-    hot = F.broadcast(hot_keys(source, key, min_rows, top_n, max_salts, counts))
+    hot = F.broadcast(hot_keys(source, key, min_rows, max_salts, counts))
     n = F.col("_salts")
     b = big.join(hot, key, "left").withColumn(
         "_salt", F.when(n.isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*salt_cols), n).cast("int"))

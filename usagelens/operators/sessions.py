@@ -44,8 +44,8 @@ def conversation_sessions(conversations: DataFrame, gap_minutes: int = GAP_MINUT
     per_bucket = per_bucket.withColumn("_before", F.lag("_last").over(owner_buckets))
     keys = keys.join(per_bucket.select("owner_id", "_bucket", "_before"), ["owner_id", "_bucket"])
     prev = F.coalesce(F.col("_prev"), F.col("_before"))
-    gap = F.timestamp_diff("SECOND", prev, F.col("created_at"))
-    keys = keys.withColumn("_new", F.when(prev.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
+    gap = F.timestamp_diff("MICROSECOND", prev, F.col("created_at"))
+    keys = keys.withColumn("_new", F.when(prev.isNull() | (gap > gap_minutes * 60_000_000), 1).otherwise(0))
     local = keys.withColumn("_local", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     opened = local.groupBy("owner_id", "_bucket").agg(F.sum("_new").alias("_opened"))
     opened = opened.withColumn(
