@@ -170,7 +170,7 @@ def test_url_rules_and_trees(spark):
     found = {r["page_id"]: r for r in url_filter.judge(spark.createDataFrame(urls, "page_id long, url string"), rules, model).collect()}
     assert [found[i]["rule"] for i in range(1, 7)] == ["example.net/en/", "net/", None, None, None, None]
     assert found[1]["verdict"] == "allow" and found[6]["host"] == "x.org" and found[4]["host"] == found[5]["path"] == ""
-    new = spark.createDataFrame([(1, "http://casino.org/900"), (2, "http://news.org/901")], "page_id long, url string")
+    new = spark.createDataFrame([(1, "http://casino.org/90"), (2, "http://news.org/91")], "page_id long, url string")
     assert [r["verdict"] for r in url_filter.judge(new, rules, model).orderBy("page_id").collect()] == ["block", "allow"]
 
 
