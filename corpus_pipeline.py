@@ -36,7 +36,7 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of exact and near copies."""
-    return docs.join(near_duplicates.near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return near_duplicates.without_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -93,6 +93,43 @@ def test_near_duplicate_classes(spark, docs):
     assert all(found[i] == i for i in range(8, 41))
 
 
+def test_chained_near_duplicates_equal_a_comparison_of_all_pairs(spark):
+    """Made-up versions of a text, each an edit of an earlier one, with repeated rows and null ids among them."""
+    rng = np.random.default_rng(5)
+    texts = [prose(s, 150).split() for s in (50, 51)]
+    for i in range(70):
+        words = list(texts[rng.integers(0, len(texts))])
+        at = int(rng.integers(0, 120))
+        words[at:at + int(rng.integers(1, 14))] = [f"new{i}"]
+        texts.append(words)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    sets = [{tuple(t[j:j + 5]) for j in range(len(t) - 4)} for t in texts]
+    expected = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                old, new = max(expected[i], expected[j]), min(expected[i], expected[j])
+                expected = [new if c == old else c for c in expected]
+    odd = [(None, "no id"), (None, "no id"), (3, rows[3][1]), (None, rows[3][1])]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows + odd, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found if r["doc_id"] is not None} == dict(enumerate(expected))
+    assert len(found) == len(rows) + 4 and sum(r["kept"] for r in found) == len(set(expected)) + 1
+
+
+def test_one_row_of_each_class_stays_and_is_mixed(spark):
+    """Made-up rows with null and repeated ids, equal texts and a column named like an added one."""
+    rows = [(None, prose(1, 60)), (None, prose(2, 60)), (None, prose(2, 60)), (7, prose(3, 60)), (7, prose(4, 60)), (7, prose(4, 60)), (8, None), (8, None)]
+    table = spark.createDataFrame([(i, t, "s", "own") for i, t in rows], "doc_id long, text string, source string, kept string")
+    left = near_duplicates.without_copies(table)
+
+    def key(row):
+        return row[0] or 0, row[1] or ""
+
+    assert sorted((tuple(r)[:2] for r in left.collect()), key=key) == sorted(set(rows), key=key) and left.columns == table.columns
+    mixed = mixing.mixed_documents(left).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in mixed), key=key) == sorted({r for r in rows if r[1]}, key=key)
+
+
 def test_dart_signatures_agree_as_often_as_weighted_sets_overlap():
     elements = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     left, right = np.repeat([1.0, 3.0, 2.0], 100), np.repeat([1.0, 1.5, 4.0], 100)
@@ -122,7 +159,10 @@ def test_scores_equal_direct_counts(spark, docs):
             single.update(t)
             double.update(zip([0, *t], t))
     n, v = sum(single.values()), len(single)
-    p = lambda w: (single[w] + 0.5) / (n + 0.5 * (v + 1))
+
+    def p(w):
+        return (single[w] + 0.5) / (n + 0.5 * (v + 1))
+
     for r in ngram_model.score(stored, stored["doc_id"] % 5 != 0).collect():
         t = tokens[r["doc_id"]]
         expected = sum(np.log10((double[h, w] + ngram_model.PRIOR * p(w)) / (single[h] + ngram_model.PRIOR)) for h, w in zip([0, *t], t))

@@ -92,12 +92,16 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 0, ma
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 0,
-                    id_col: str = "doc_id", **columns: str) -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, to the nearest whole number.
 
-    ``id_col`` must identify a row. Columns stay as they are; repeats are equal rows.
+    Columns stay as they are; repeats are equal rows. Rows are told apart by id, source
+    and text, so ids may be null or repeated; rows that agree in all three are taken
+    equally often.
     """
-    shares = mix(docs, weights, seed, id_col=id_col, **columns).select(
-        F.col(id_col).alias("_mixed_id"), F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies"))
-    joined = docs.join(shares.filter("_copies > 0"), quoted(id_col).eqNullSafe(F.col("_mixed_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[quoted(c) for c in docs.columns])
+    row = F.struct(quoted(id_col), quoted(source_col), F.md5(quoted(text_col)))
+    marked = docs.withColumn("_mixed_row", row)
+    shares = mix(marked, weights, seed, id_col="_mixed_row", text_col=text_col, source_col=source_col)
+    copies = shares.groupBy("_mixed_row").agg(F.round(F.avg(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("_copies"))
+    return marked.join(copies.filter("_copies > 0"), "_mixed_row").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[quoted(c) for c in docs.columns])

@@ -9,18 +9,21 @@ only until every coordinate has one, so the cost doesn't multiply with the
 number of coordinates.
 
 Exact copies are joined first. Documents that agree in a band of coordinates meet
-there, and each is compared with the first and the last of the band, not with all.
-Pairs whose shingle sets are similar enough are links, and connected documents are
-one class.
+there, and pairs whose shingle sets are similar enough are links; connected
+documents are one class. A band's members are compared with a few leaders at a
+time, not all with all. A large group of copies is one class after that and done.
+Leaders leave, and bands whose members are still in several classes go on with
+twice as many, so that no link is missed.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.llm.text import mix64, quoted, shingles, text_blocks
@@ -93,14 +96,41 @@ def shared_part(left: np.ndarray, right: np.ndarray) -> float:
     return both / (len(a) + len(b) - both) if len(a) + len(b) else 0.0
 
 
+def _classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``component`` of all rows with a link; ``members`` has ``row`` and ``band``.
+
+    ``linked`` keeps the pairs ``a``, ``b`` that are similar enough. Pairs within a class
+    need no comparison; all others that share a band get one.
+    """
+    leaders_per_band, links = 2, []
+    members = members.withColumn("component", F.col("row"))
+    while True:
+        slot = F.pmod(F.xxhash64("row", F.lit(leaders_per_band)), F.lit(leaders_per_band))
+        leaders = members.groupBy("band", slot.alias("slot")).agg(
+            F.min("row").alias("leader"), F.min_by("component", "row").alias("leader_component")).drop("slot")
+        met = members.join(leaders, "band").filter("component != leader_component")
+        pairs = met.select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
+        links.append(materialized(linked(pairs), "near-duplicates"))
+        classes = connected_components(reduce(DataFrame.union, links))
+        rest = members.drop("component").join(leaders.select("band", F.col("leader").alias("row")), ["band", "row"], "left_anti")
+        rest = rest.join(classes.withColumnRenamed("node", "row"), "row", "left").select(
+            "row", "band", F.coalesce("component", "row").alias("component"))
+        undecided = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        members = materialized(rest.join(undecided, "band", "left_semi"), "near-duplicates")
+        if members.isEmpty():
+            return classes
+        leaders_per_band *= 2
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``class_id``, ``class_size`` and ``kept`` for every row of ``docs``.
+    """``id_col``, ``class_id``, ``class_size``, ``kept`` and ``text_md5`` for every row of ``docs``.
 
     A class holds documents that are connected by links: equal texts, or word
     shingles with a Jaccard similarity of at least ``similarity``. ``class_id`` is
-    its smallest id, and only that document is kept. A text shorter than a shingle
-    is one shingle. Texts without words are only alike if they are equal; a null text
-    equals other null texts. ``id_col`` must be a unique integer.
+    its smallest id, null if it has none, and one row of the class is kept: one with
+    that id. A text shorter than a shingle is one shingle. Texts without words are
+    only alike if they are equal; a null text equals other null texts. Ids are
+    integers and may be null or repeated. An empty table gives an empty result.
     """
     @F.arrow_udf("array<long>")
     def bands(texts: pa.Array) -> pa.Array:
@@ -121,21 +151,42 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
             found.append(shared_part(a, b))
         return pa.array(found, pa.float64())
 
-    source = docs.select(quoted(id_col).cast("long").alias("id"), quoted(text_col).alias("text"))
-    signed = materialized(source.select("id", F.md5("text").alias("same"), bands("text").alias("bands")), "near-duplicates")
-    firsts = materialized(signed.groupBy("same").agg(F.min("id").alias("first")), "near-duplicates")
-    distinct = signed.join(firsts.select(F.col("first").alias("id")), "id").select("id", F.explode("bands").alias("band"))
-    buckets = distinct.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    pairs = distinct.join(buckets, "band").select("id", F.explode(F.array("low", "high")).alias("other")).filter("id != other")
-    pairs = materialized(pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "near-duplicates")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = materialized(source.join(needed, "id"), "near-duplicates")
-    compared = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
-    links = compared.filter(similar("left", "right") >= similarity).select("a", "b")
-    classes = connected_components(links)
-    own = firsts.join(classes, firsts["first"] == classes["node"], "left").select("same", F.coalesce("component", "first").alias("class_id"))
-    named = signed.select("id", "same").join(own, signed["same"].eqNullSafe(own["same"])).select("id", "class_id")
-    sizes = named.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return named.join(sizes, "class_id").select(
-        F.col("id").alias(id_col), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept"))
+    source = docs.select(quoted(id_col).cast("long").alias("id"), quoted(text_col).alias("text")).withColumn("same", F.md5("text"))
+    # numbers tell rows of one id apart; they are only used as stored here
+    signed = materialized(source.select("id", "same", bands("text").alias("bands"), F.monotonically_increasing_id().alias("row")), "near-duplicates")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    firsts = materialized(signed.groupBy("same").agg(first, F.count("*").alias("copies")).select("same", "copies", "first"), "near-duplicates")
+    leading = firsts.select("same", "first.id", "first.row")
+    distinct = signed.join(leading.select("row"), "row").select("row", F.explode("bands").alias("band"))
+    shared = distinct.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = materialized(distinct.join(shared, "band", "left_semi"), "near-duplicates")
+    place = F.coalesce("id", F.lit(0)).alias("place")
+    needed = leading.join(members.select("row").distinct(), "row").select("row", "same", place)
+    texts = materialized(source.select("same", "text", place).join(needed, ["place", "same"]).dropDuplicates(["place", "same"]).select("row", "text"), "near-duplicates")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("left")), "a").join(
+            texts.select(F.col("row").alias("b"), F.col("text").alias("right")), "b")
+        return compared.filter(similar("left", "right") >= similarity).select("a", "b")
+
+    classes = _classes(members, linked)
+    classed = firsts.join(classes, firsts["first.row"] == classes["node"], "left").select(
+        "same", "copies", "first", F.coalesce("component", "first.row").alias("component"))
+    whole = classed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("class_size"))
+    own = classed.select("same", "component").join(whole, "component").select(
+        F.col("same").alias("text_of"), F.col("kept.id").alias("class_id"), "class_size", F.col("kept.row").alias("kept_row"))
+    return signed.join(own, F.col("same").eqNullSafe(F.col("text_of"))).select(
+        F.col("id").alias(id_col), "class_id", "class_size", (F.col("row") == F.col("kept_row")).alias("kept"), F.col("same").alias("text_md5"))
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each class of :func:`near_duplicates`, with the columns of ``docs``; rows are told apart by id and text."""
+    keys = ["_id_or_zero", "_md5_or_empty"]
+
+    def keyed(df: DataFrame, *found: Column) -> DataFrame:
+        return df.select(*found, F.coalesce(quoted(id_col).cast("long"), F.lit(0)).alias(keys[0]))
+
+    kept = keyed(near_duplicates(docs, id_col=id_col, text_col=text_col).filter("kept"), F.coalesce("text_md5", F.lit("")).alias(keys[1]))
+    marked = keyed(docs, "*", F.coalesce(F.md5(quoted(text_col)), F.lit("")).alias(keys[1]))
+    return marked.join(kept, keys, "left_semi").dropDuplicates(keys).select([quoted(c) for c in docs.columns])
+

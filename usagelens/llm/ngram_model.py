@@ -54,7 +54,9 @@ class Trie:
     @staticmethod
     def build(word_costs: np.ndarray, backoff_costs: np.ndarray, contexts: np.ndarray, words: np.ndarray, pair_costs: np.ndarray) -> Trie:
         """Costs are -log10 of probabilities; pairs must be sorted by context and word."""
-        quantised = lambda x: np.minimum(np.round(x * STEPS), 65535).astype(np.uint16)
+        def quantised(costs: np.ndarray) -> np.ndarray:
+            return np.minimum(np.round(costs * STEPS), 65535).astype(np.uint16)
+
         n = len(word_costs)
         pointers = np.searchsorted(contexts, np.arange(n + 1))
         return Trie(quantised(word_costs), quantised(backoff_costs), EliasFano.build(pointers),
@@ -74,9 +76,14 @@ class Trie:
         """Levels mapped from a local or mounted folder; from another store they are read."""
         file = pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
         batch = pa.ipc.open_file(file).get_batch(0)
-        part = lambda name, kind: np.frombuffer(batch[name][0].as_buffer(), kind)
-        level = lambda name: EliasFano(*part(f"{name}.size", np.int64).tolist(), part(f"{name}.low", np.uint8),
-                                       part(f"{name}.high", np.uint64), part(f"{name}.ones", np.uint32))
+
+        def part(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(batch[name][0].as_buffer(), kind)
+
+        def level(name: str) -> EliasFano:
+            return EliasFano(*part(f"{name}.size", np.int64).tolist(), part(f"{name}.low", np.uint8),
+                             part(f"{name}.high", np.uint64), part(f"{name}.ones", np.uint32))
+
         return Trie(part("word_costs", np.uint16), part("backoff_costs", np.uint16), level("pointers"), level("followers"), part("pair_costs", np.uint16))
 
     def costs(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:

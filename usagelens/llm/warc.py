@@ -59,7 +59,10 @@ def parse_record(record: bytes) -> dict:
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     said = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
     full = fields["WARC-Type"] == "response"
-    number = lambda name: int(fields[name].strip("<>").removeprefix(_URN))
+
+    def number(name: str) -> int:
+        return int(fields[name].strip("<>").removeprefix(_URN))
+
     return {
         "page_id": number("WARC-Record-ID"), "payload_bytes": len(payload) if full else int(said["Content-Length"]),
         "payload_digest": digest_of(payload) if full else fields["WARC-Payload-Digest"].removeprefix("sha1:"),
