@@ -13,7 +13,7 @@ there, and pairs whose shingle sets are similar enough are links; connected
 documents are one class. A band's members are compared with a few leaders at a
 time, not all with all. A large group of copies is one class after that and done.
 Leaders leave, and bands whose members are still in several classes go on with
-twice as many, so that no link is missed.
+more of them, so that no link is missed.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from usagelens.sources.sinks import materialized
 
 #: At a similarity of 0.8 a pair shares no band with probability (1 - 0.8**6)**32, 1 in 16,000.
 BANDS, ROWS = 32, 6
+#: Each round of comparisons takes so many times the leaders of the one before.
+MORE_LEADERS = 8
 #: The first level of ranks ends here; each further one is as large as all before it.
 FIRST_RANK = 2.0**-6
 _EMPTY = np.uint64(2**64 - 1)
@@ -102,7 +104,7 @@ def _classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> Da
     ``linked`` keeps the pairs ``a``, ``b`` that are similar enough. Pairs within a class
     need no comparison; all others that share a band get one.
     """
-    leaders_per_band, links = 2, []
+    leaders_per_band, links, classes = 2, [], None
     members = members.withColumn("component", F.col("row"))
     while True:
         slot = F.pmod(F.xxhash64("row", F.lit(leaders_per_band)), F.lit(leaders_per_band))
@@ -110,8 +112,10 @@ def _classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> Da
             F.min("row").alias("leader"), F.min_by("component", "row").alias("leader_component")).drop("slot")
         met = members.join(leaders, "band").filter("component != leader_component")
         pairs = met.select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
-        links.append(materialized(linked(pairs), "near-duplicates"))
-        classes = connected_components(reduce(DataFrame.union, links))
+        found = materialized(linked(pairs), "near-duplicates")
+        if classes is None or not found.isEmpty():
+            links.append(found)
+            classes = connected_components(reduce(DataFrame.union, links))
         rest = members.drop("component").join(leaders.select("band", F.col("leader").alias("row")), ["band", "row"], "left_anti")
         rest = rest.join(classes.withColumnRenamed("node", "row"), "row", "left").select(
             "row", "band", F.coalesce("component", "row").alias("component"))
@@ -119,7 +123,7 @@ def _classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> Da
         members = materialized(rest.join(undecided, "band", "left_semi"), "near-duplicates")
         if members.isEmpty():
             return classes
-        leaders_per_band *= 2
+        leaders_per_band *= MORE_LEADERS
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
