@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.fixtures import conversation_rows, user_rows
+from usagelens import jobs
 from usagelens.operators import modeling, staging
+from usagelens.operators.personas import layers_key_count
 
 
 def test_forecast_recovers_trend_and_weekday_pattern(spark):
@@ -46,3 +48,17 @@ def test_clusters_separate_heavy_and_light_owners(spark):
     out = {r["owner_id"]: r["segment"] for r in modeling.user_engagement_clusters(conv, users, k=2).collect()}
     assert len(out) == 20
     assert {out[o] for o in range(1, 11)} == {1} and {out[o] for o in range(11, 21)} == {0}
+
+
+def test_layer_count_needs_one_valid_object(spark):
+    """Made-up layer texts, most of them deliberately invalid."""
+    texts = {"'{\"a\":1,\"b\":{\"c\":[2]}}'": 2, "{}": 0, '{"a":1} x': None, '{"a":1}}': None, "{'a':1}": None, "[1]": None, '{"a"': None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "layers string")
+    assert {r[0]: r[1] for r in rows.select("layers", layers_key_count(rows["layers"])).collect()} == texts
+
+
+def test_model_jobs_store_their_tables(spark, sf_small):
+    found = jobs.persona_metrics(spark, sf_small, "2025-06-30")
+    assert sorted(map(str, spark.table("int_persona_metrics").collect())) == sorted(map(str, found.collect()))
+    ahead = jobs.daily_active_forecast(spark, sf_small, "2027-01-01").filter("is_forecast")
+    assert ahead.count() == 28 and ahead.filter("predicted_daily_active_users > 0").count() == 28

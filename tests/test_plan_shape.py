@@ -7,6 +7,7 @@ import io
 import pytest
 
 from usagelens import jobs
+from usagelens.operators import activity
 
 AS_OF = dt.date(2025, 6, 30)
 
@@ -33,7 +34,7 @@ def test_no_python_and_no_nested_loops(spark, sf_small, name):
 
 
 def test_live_filter_and_pruning_reach_the_scan(spark, sf_small):
-    text = plan(jobs.daily_active_users(spark, sf_small, AS_OF), "formatted")
+    text = plan(activity.daily_active_users(jobs.staged_conversations(spark, sf_small), AS_OF), "formatted")
     scans = [block for block in text.split("\n\n") if block.lstrip().startswith("(") and "Scan parquet" in block
              and "conversation.parquet" in block]
     assert scans

@@ -103,11 +103,10 @@ def calendar_dimension(spark: SparkSession, folder: str | None = None) -> DataFr
 
 
 def _stored(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """With ``out_dir``, write ``df`` to ``out_dir/name`` (replaced in full) and
-    return the stored table registered as view ``name``; otherwise ``df``."""
-    if out_dir is None:
-        return df
-    return publish_table(df, f"{out_dir.rstrip('/')}/{name}", name)
+    """Write ``df`` to ``out_dir/name`` (replaced in full), or to a fresh workspace
+    folder, and return the stored table registered as view ``name``."""
+    path = workspace_dir(df.sparkSession, name) if out_dir is None else f"{out_dir.rstrip('/')}/{name}"
+    return publish_table(df, path, name)
 
 
 # --- activity series -------------------------------------------------------
@@ -137,12 +136,10 @@ def account_trailing_metrics(spark: SparkSession, folder: str, as_of: AsOf = Non
 def account_metrics_mart(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
     """Lifetime and trailing metrics side by side, with seat utilization.
 
-    With ``out_dir`` the two metric tables are stored there and the mart is
-    published as view ``mart_account_metrics`` over the stored tables.
+    The two metric tables are stored, and the mart is published as view
+    ``mart_account_metrics`` over the stored tables.
     """
     m = account_metrics(spark, folder, as_of)
-    if out_dir is None:
-        return m.mart()
     m.materialize()
     life = _stored(m.lifetime(), out_dir, "int_billing_accounts_metrics_lifetime")
     trail = _stored(m.trailing(), out_dir, "int_billing_accounts_metrics_L30_60_90D")
@@ -182,27 +179,27 @@ def account_active_owner_trend(spark: SparkSession, folder: str, as_of: AsOf = N
 
 def account_vs_average(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Seven lifetime metrics per account beside their mean over the mart."""
-    return reports.account_vs_average(account_metrics_mart(spark, folder, as_of))
+    return reports.account_vs_average(account_metrics(spark, folder, as_of).mart())
 
 
 def account_horizon_profile(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """The trailing metrics in long form: account, metric, look-back, value."""
-    return reports.account_horizon_profile(account_metrics_mart(spark, folder, as_of))
+    return reports.account_horizon_profile(account_metrics(spark, folder, as_of).mart())
 
 
 def account_seat_overage(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Accounts with more users than paid seats, and by how many."""
-    return reports.seat_overage(account_metrics_mart(spark, folder, as_of))
+    return reports.seat_overage(account_metrics(spark, folder, as_of).mart())
 
 
 def seat_utilization_ranking(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """The ten accounts with the highest seat utilization."""
-    return reports.seat_utilization_ranking(account_metrics_mart(spark, folder, as_of))
+    return reports.seat_utilization_ranking(account_metrics(spark, folder, as_of).mart())
 
 
 def account_activity_by_plan(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """The mart rolled up per subscription type."""
-    return reports.activity_by_plan(account_metrics_mart(spark, folder, as_of), staged_accounts(spark, folder))
+    return reports.activity_by_plan(account_metrics(spark, folder, as_of).mart(), staged_accounts(spark, folder))
 
 
 # --- more activity ---------------------------------------------------------
@@ -276,48 +273,48 @@ def daily_signups(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir:
 
 def daily_engagement_rate(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """The daily series with engaged / active users."""
-    return reports.daily_engagement_rate(daily_active_users(spark, folder, as_of))
+    return reports.daily_engagement_rate(activity.daily_active_users(staged_conversations(spark, folder), as_of))
 
 
 def weekly_engagement_rate(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """The weekly series with engaged / active users."""
-    return reports.weekly_engagement_rate(weekly_active_users(spark, folder, as_of))
+    return reports.weekly_engagement_rate(activity.weekly_active_users(staged_conversations(spark, folder), as_of))
 
 
 def daily_activity_summary_stats(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Distribution summary of daily active and engaged users."""
-    return reports.describe_metrics(daily_active_users(spark, folder, as_of),
+    return reports.describe_metrics(activity.daily_active_users(staged_conversations(spark, folder), as_of),
                                     ["daily_active_users", "daily_engaged_users"])
 
 
 def weekly_duration_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Total and mean weekly minutes, and mean minutes per active user-week."""
-    return reports.weekly_duration_summary(weekly_active_users(spark, folder, as_of))
+    return reports.weekly_duration_summary(activity.weekly_active_users(staged_conversations(spark, folder), as_of))
 
 
 def weekly_frequency_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Sum and mean over weeks of conversations per user."""
-    return reports.weekly_frequency_summary(weekly_active_users(spark, folder, as_of))
+    return reports.weekly_frequency_summary(activity.weekly_active_users(staged_conversations(spark, folder), as_of))
 
 
 def weekly_conversation_volume(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Weekly conversation volume: conversations per user times active users."""
-    return reports.weekly_conversation_volume(weekly_active_users(spark, folder, as_of))
+    return reports.weekly_conversation_volume(activity.weekly_active_users(staged_conversations(spark, folder), as_of))
 
 
 def first_five_daily_rows(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """The first five days of the daily series."""
-    return reports.first_rows(daily_active_users(spark, folder, as_of), "date_key", 5)
+    return reports.first_rows(activity.daily_active_users(staged_conversations(spark, folder), as_of), "date_key", 5)
 
 
 def week_over_week_active_change(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Weekly active users against the week seven days earlier."""
-    return reports.week_over_week_change(weekly_active_users(spark, folder, as_of))
+    return reports.week_over_week_change(activity.weekly_active_users(staged_conversations(spark, folder), as_of))
 
 
 def weekly_active_trend_fit(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Least-squares growth of weekly active users per week."""
-    return reports.trend_fit(weekly_active_users(spark, folder, as_of))
+    return reports.trend_fit(activity.weekly_active_users(staged_conversations(spark, folder), as_of))
 
 
 def _live_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,5 +457,5 @@ def user_engagement_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_active_forecast(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    """Daily active users forecast for the four weeks after ``as_of``."""
-    return modeling.daily_active_forecast(daily_active_users(spark, folder, as_of), as_of)
+    """Daily active users forecast for the four weeks after the last active day up to ``as_of``."""
+    return modeling.daily_active_forecast(activity.daily_active_users(staged_conversations(spark, folder), as_of), as_of)

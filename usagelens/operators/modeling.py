@@ -76,18 +76,19 @@ def user_engagement_clusters(conversations: DataFrame, users: DataFrame, k: int
 
 
 def daily_active_forecast(daily: DataFrame, as_of: dt.date | str | None = None, horizon_days: int = 28,
-                          history_days: int = 182) -> DataFrame:
-    """Forecast daily active users for ``horizon_days`` after ``as_of``.
+                          history_days: int | None = None) -> DataFrame:
+    """Forecast daily active users for the ``horizon_days`` after the last active day up to ``as_of``.
 
-    A linear model with a trend and a day-of-week effect is fitted to the last
-    ``history_days`` of the daily series (one row per day, so the training set
-    is bounded by the calendar). Returns observed history and forecasts with
-    a flag, with predictions clipped at zero.
+    A linear model with a trend and a day-of-week effect is fitted to the daily
+    series up to that day (one row per day, so the training set is bounded by the
+    calendar), or to its last ``history_days``. Returns observed history and
+    forecasts with a flag, with predictions clipped at zero.
     """
-    asof = _date(as_of)
-    hist = daily.filter(F.col("date_key") > F.date_sub(asof, history_days)).select(
-        "date_key", F.col("daily_active_users").cast("double").alias("label")
-    )
+    reached = daily.filter((F.col("date_key") <= _date(as_of)) & (F.col("daily_active_users") > 0)).agg(F.max("date_key")).first()[0]
+    asof = _date(reached or as_of)
+    hist = daily.filter(F.col("date_key") <= asof).select("date_key", F.col("daily_active_users").cast("double").alias("label"))
+    if history_days is not None:
+        hist = hist.filter(F.col("date_key") > F.date_sub(asof, history_days))
     future = daily.sparkSession.range(1, horizon_days + 1).select(
         F.date_add(asof, F.col("id").cast("int")).alias("date_key")
     )

@@ -41,7 +41,9 @@ def layers_key_count(layers):
     removed first. NULL for NULL, invalid JSON, or JSON that is not an object.
     """
     text = F.regexp_replace(F.regexp_replace(F.trim(layers), r"^'", ""), r"'$", "")
-    return F.array_size(F.json_object_keys(text)).cast("long")
+    # read as the only entry of a list, text after the object makes it invalid
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(alone) == 1, F.array_size(F.json_object_keys(text))).cast("long")
 
 
 def persona_layer_count(personas: DataFrame) -> DataFrame:
