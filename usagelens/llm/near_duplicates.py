@@ -10,10 +10,11 @@ number of coordinates.
 
 Exact copies are joined first. Documents that agree in a band of coordinates meet
 there, and pairs whose shingle sets are similar enough are links; connected
-documents are one class. A band's members are compared with a few leaders at a
-time, not all with all. A large group of copies is one class after that and done.
-Leaders leave, and bands whose members are still in several classes go on with
-more of them, so that no link is missed.
+documents are one class. Each document is first compared with the first one that
+it meets in any band, which makes one class of a large group of copies. Bands
+whose members are still in several classes go on: their members are compared
+with a few leaders at a time, not all with all. Leaders then leave, and the next
+round takes more of them, so that no link is missed.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ from usagelens.sources.sinks import materialized
 
 #: At a similarity of 0.8 a pair shares no band with probability (1 - 0.8**6)**32, 1 in 16,000.
 BANDS, ROWS = 32, 6
-#: Each round of comparisons takes so many times the leaders of the one before.
-MORE_LEADERS = 8
+#: Leaders of a band in the first round that has several, and how many times more each further round takes.
+FIRST_LEADERS, MORE_LEADERS = 16, 8
 #: The first level of ranks ends here; each further one is as large as all before it.
-FIRST_RANK = 2.0**-6
+FIRST_RANK = 2.0**-2
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -91,38 +92,35 @@ def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def shared_part(left: np.ndarray, right: np.ndarray) -> float:
-    """Jaccard similarity of two arrays as sets."""
-    a, b = np.unique(left), np.unique(right)
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return both / (len(a) + len(b) - both) if len(a) + len(b) else 0.0
-
-
 def _classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node`` and ``component`` of all rows with a link; ``members`` has ``row`` and ``band``.
 
     ``linked`` keeps the pairs ``a``, ``b`` that are similar enough. Pairs within a class
     need no comparison; all others that share a band get one.
     """
-    leaders_per_band, links, classes = 2, [], None
-    members = members.withColumn("component", F.col("row"))
+    # one comparison for each row, with the first row that it meets: most copies are classed after it
+    first = members.groupBy("band").agg(F.min("row").alias("a"))
+    links = [materialized(linked(
+        members.join(first, "band").groupBy(F.col("row").alias("b")).agg(F.min("a").alias("a")).filter("a != b")), "near-duplicates")]
+    classes = connected_components(links[0])
+    leaders_per_band = FIRST_LEADERS
     while True:
+        known = members.join(classes.withColumnRenamed("node", "row"), "row", "left").select(
+            "row", "band", F.coalesce("component", "row").alias("component"))
+        undecided = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        members = materialized(known.join(undecided, "band", "left_semi"), "near-duplicates")
+        if members.isEmpty():
+            return classes
         slot = F.pmod(F.xxhash64("row", F.lit(leaders_per_band)), F.lit(leaders_per_band))
         leaders = members.groupBy("band", slot.alias("slot")).agg(
             F.min("row").alias("leader"), F.min_by("component", "row").alias("leader_component")).drop("slot")
         met = members.join(leaders, "band").filter("component != leader_component")
         pairs = met.select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
         found = materialized(linked(pairs), "near-duplicates")
-        if classes is None or not found.isEmpty():
+        if not found.isEmpty():
             links.append(found)
             classes = connected_components(reduce(DataFrame.union, links))
-        rest = members.drop("component").join(leaders.select("band", F.col("leader").alias("row")), ["band", "row"], "left_anti")
-        rest = rest.join(classes.withColumnRenamed("node", "row"), "row", "left").select(
-            "row", "band", F.coalesce("component", "row").alias("component"))
-        undecided = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        members = materialized(rest.join(undecided, "band", "left_semi"), "near-duplicates")
-        if members.isEmpty():
-            return classes
+        members = members.select("row", "band").join(leaders.select("band", F.col("leader").alias("row")), ["band", "row"], "left_anti")
         leaders_per_band *= MORE_LEADERS
 
 
@@ -147,13 +145,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
             parts.append(pa.ListArray.from_arrays(ends, pa.array(keys[has].ravel(), pa.int64())))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
-    @F.arrow_udf("double")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for i in range(len(left)):
-            (a, _), (b, _) = shingles(left.slice(i, 1), shingle), shingles(right.slice(i, 1), shingle)
-            found.append(shared_part(a, b))
-        return pa.array(found, pa.float64())
+    @F.arrow_udf("array<long>")
+    def contents(texts: pa.Array) -> pa.Array:
+        parts = []
+        for block in text_blocks(texts):
+            elements, offsets = shingles(block, shingle)
+            parts.append(pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(elements.view(np.int64))))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
     source = docs.select(quoted(id_col).cast("long").alias("id"), quoted(text_col).alias("text")).withColumn("same", F.md5("text"))
     # numbers tell rows of one id apart; they are only used as stored here
@@ -166,12 +164,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5,
     members = materialized(distinct.join(shared, "band", "left_semi"), "near-duplicates")
     place = F.coalesce("id", F.lit(0)).alias("place")
     needed = leading.join(members.select("row").distinct(), "row").select("row", "same", place)
-    texts = materialized(source.select("same", "text", place).join(needed, ["place", "same"]).dropDuplicates(["place", "same"]).select("row", "text"), "near-duplicates")
+    texts = source.select("same", "text", place).join(needed, ["place", "same"]).dropDuplicates(["place", "same"])
+    sets = materialized(texts.select("row", F.array_distinct(contents("text")).alias("set")), "near-duplicates")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        compared = pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("left")), "a").join(
-            texts.select(F.col("row").alias("b"), F.col("text").alias("right")), "b")
-        return compared.filter(similar("left", "right") >= similarity).select("a", "b")
+        # many rows may have the same "a": it comes last, on rows that are wide enough for Spark to split such a key
+        compared = pairs.join(sets.select(F.col("row").alias("b"), F.col("set").alias("right")), "b").join(
+            sets.select(F.col("row").alias("a"), F.col("set").alias("left")), "a")
+        sizes, both = F.size("left") + F.size("right"), F.size(F.array_intersect("left", "right"))
+        near_sizes = F.least(F.size("left"), F.size("right")) >= similarity * F.greatest(F.size("left"), F.size("right"))
+        return compared.filter(near_sizes & (both / (sizes - both) >= similarity)).select("a", "b")
 
     classes = _classes(members, linked)
     classed = firsts.join(classes, firsts["first.row"] == classes["node"], "left").select(
