@@ -1,7 +1,7 @@
 """Text columns as flat numpy arrays, the common ground of the operators that run inside tasks.
 
 Arrow hands a task many texts at once. ``text_blocks`` cuts such a batch into
-pieces of a few megabytes, so that working memory is bounded by the block size
+pieces of a megabyte, so that working memory is bounded by the block size
 or by the longest single text, whatever the batch holds.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 #: A word is a longest run of characters other than the six ASCII blanks.
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
