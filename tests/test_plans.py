@@ -158,6 +158,10 @@ def test_signup_stream_fails_on_bad_text(spark):
     store = incremental.DailySignupsStore(spark, fresh_dir(), AS_OF)
     with pytest.raises(Exception, match="unparseable"):
         store.apply_batch(users, "0")
+    updated = user_rows(spark, [(1, "ready", "02/20/2024 10:00:00", 1, False, None)]).withColumn(
+        "UPDATED_AT", F.lit("02/30/2024 10:00:00"))
+    with pytest.raises(Exception, match="unparseable"):
+        store.apply_batch(updated, "1")
 
 
 def test_stored_mart_equals_lazy_mart(spark, sf_small):
