@@ -40,14 +40,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; repeats are repeated rows."""
-    return mixing.mixed_documents(docs, SOURCE_WEIGHTS)
+    """Documents as often as the mix of sources takes them; repeats are repeated rows, counted in ``copy``."""
+    return mixing.mixed_documents(docs, SOURCE_WEIGHTS, copy_col="copy")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with a tenth of the merges skipped."""
+    """Token ids of each document, with a tenth of the merges skipped, others in each ``copy``."""
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
-    return merge_dropout.encode_documents(docs.select("doc_id", "source", "text"), model).drop("text")
+    copy = ["copy"] if "copy" in docs.columns else []
+    return merge_dropout.encode_documents(docs.select("doc_id", "source", "text", *copy), model, copy_col=next(iter(copy), None)).drop("text", *copy)
 
 
 STAGES = [

@@ -187,8 +187,28 @@ def test_pieces_decode_to_the_text():
     one, other = merge_dropout.MergeDropoutEncoder(model, 0.2, 1), merge_dropout.MergeDropoutEncoder(model, 0.2, 2)
     assert [one.decode(i) for i in one.encode(texts)] == texts
     assert one.encode(texts)[5].tolist() != other.encode(texts)[5].tolist()
-    words = prose(3, 300).split()
-    assert [np.frombuffer(b, np.int32).tolist() for b in one.merge_many(words)] == [one.merge_one(w) for w in words]
+    words = prose(3, 300).split() + ["x" * 48]
+    for share in (0.2, 0.9, 1.0):
+        tool, keys = merge_dropout.MergeDropoutEncoder(model, share), np.arange(len(words), dtype=np.uint64)
+        assert [np.frombuffer(b, np.int32).tolist() for b in tool.merge_many(words, keys)[0]] == [tool.merge_one(w, int(k)) for w, k in zip(words, keys)]
+
+
+def test_dropout_splits_a_word_anew_wherever_it_stands(spark):
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    tool = merge_dropout.MergeDropoutEncoder(model)
+    alone = [tool.encode(["water"], np.array([row]))[0].tobytes() for row in range(2000)]
+    assert len(set(alone)) > 8
+    ways, said = [], tool.vocabulary.said
+    for piece in tool.encode(["water " * 2000], np.array([7]))[0].tolist():
+        if said[piece].startswith(b" "):
+            ways.append([])
+        ways[-1].append(piece)
+    assert len(set(map(tuple, ways))) > 8
+    together = tool.encode(["some water"] * 50 + ["water"] * 2000, np.append(np.arange(50), np.arange(2000)))
+    assert [ids.tobytes() for ids in together[50:]] == alone
+    rows = spark.createDataFrame([(1, prose(3, 100), copy) for copy in (1, 2, 3)], "doc_id long, text string, copy int")
+    found = merge_dropout.encode_documents(rows, model, copy_col="copy").collect()
+    assert len({tuple(r["pieces"]) for r in found}) == 3 and all(r["lossless"] for r in found)
 
 
 def test_archives_give_back_every_page(spark):

@@ -92,10 +92,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 0, ma
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 0,
-                    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", copy_col: str | None = None) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, to the nearest whole number.
 
-    Columns stay as they are; repeats are equal rows. Rows are told apart by id, source
+    Columns stay as they are; repeats are equal rows, unless ``copy_col`` names a column to
+    add that counts them from 1. Rows are told apart by id, source
     and text, so ids may be null or repeated; rows that agree in all three are taken
     equally often.
     """
@@ -104,4 +105,5 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed:
     shares = mix(marked, weights, seed, id_col="_mixed_row", text_col=text_col, source_col=source_col)
     copies = shares.groupBy("_mixed_row").agg(F.round(F.avg(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("_copies"))
     return marked.join(copies.filter("_copies > 0"), "_mixed_row").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[quoted(c) for c in docs.columns])
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
+        *[quoted(c) for c in docs.columns], *([F.col("_copy").alias(copy_col)] if copy_col else []))
