@@ -55,6 +55,17 @@ def test_repetition_rules(spark, docs):
     assert repetition.judge(docs.limit(0)).count() == 0
 
 
+def test_a_passage_pasted_twice_fails(spark):
+    """Made-up texts: number of words, and length of the passage in them that is found twice."""
+    cases = {(1000, 150): False, (20_000, 3900): False, (20_000, 700): False, (20_000, 0): True, (20_000, 300): True, (100, 13): True}
+    rows = []
+    for i, (n, passage) in enumerate(cases):
+        words = prose(60 + i, n - passage).split()
+        rows.append((i, " ".join(words + words[:passage])))
+    found = repetition.judge(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["kept"] for r in found] == list(cases.values())
+
+
 def test_shards_are_gapless_and_keep_equal_texts_together(spark, docs):
     rows = sharding.shard(docs, 3).collect()
     assert len(rows) == docs.count()

@@ -43,8 +43,11 @@ class RepetitionRules:
     min_repeat: int = 8
     #: largest share of the words that repeated substrings may cover
     max_repeated_fraction: float = 0.4
-    #: longest repeated substring allowed, as a share of the words; see :func:`judge`
-    max_repeat_share: float = 0.25
+    #: longest repeated substring allowed, as a share of the words; two copies cover twice as
+    #: much, so this decides on pasted passages only well below half of the share above
+    max_repeat_share: float = 0.1
+    #: a repeat up to the first length is never too long (a phrase in a short text), one above the second always is
+    repeat_bounds: tuple[int, int] = (16, 500)
 
 
 def longest_repeats(symbols: np.ndarray) -> np.ndarray:
@@ -134,7 +137,7 @@ def _measure(texts: pa.Array, rules: RepetitionRules) -> pa.StructArray:
         most[some] = np.maximum.reduceat(long_enough, offsets[:-1][some])
     base_failed = (n_words < rules.min_words) | (100 * n_window > rules.max_window_percent * n_words)
     share = n_inside / np.maximum(n_words, 1)
-    kept = ~base_failed & (share <= rules.max_repeated_fraction) & (most <= rules.max_repeat_share * n_words)
+    kept = ~base_failed & (share <= rules.max_repeated_fraction) & (most <= np.clip(rules.max_repeat_share * n_words, *rules.repeat_bounds))
     first = inside & ~np.append(False, inside[:-1])
     first[offsets[:-1][n_words > 0]] = inside[offsets[:-1][n_words > 0]]
     begin = np.flatnonzero(first)
