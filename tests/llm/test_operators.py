@@ -256,3 +256,14 @@ def test_language_of_held_out_texts(spark):
     odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
     assert {tuple(r)[1:] for r in language.identify(odd, model).collect()} == {("und", 0.0)}
     assert language.identify(table, language.train(table.limit(0))).select("lang_pred").distinct().count() == 1
+
+
+def test_a_training_sample_has_every_language(spark):
+    """Made-up labelled texts: one text repeated very often, and a rare language."""
+    rows = spark.range(20_020).selectExpr("id AS doc_id", "IF(id < 20000, 'the same text', concat('ein haus ', id)) AS text", "IF(id < 20000, 'en', 'de') AS lang")
+    keyed = rows.selectExpr("text", "lang", "xxhash64(doc_id, text) AS key")
+    found = collections.Counter(r["lang"] for r in language.sampled(keyed, {"en": 20_000, "de": 20}, 2000, 100).collect())
+    assert found["de"] == 20 and 1800 < found["en"] < 2200
+    model = language.train(rows, max_texts=20)
+    assert model.languages == ["de", "en"] and np.ptp(model.log_probability[0][:-1]) > 0
+    assert np.exp(model.log_prior[0]) == pytest.approx(20 / 20_020)

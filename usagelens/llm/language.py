@@ -24,8 +24,10 @@ UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
 BUCKET_BITS = 15
 BLOCK_BYTES = 1 << 20
-#: Labelled texts to learn from. Beyond this many, a sample by hashed text of about this size is taken.
+#: Labelled texts to learn from. Beyond this many, a sample of about this size is taken.
 MAX_TRAINING_TEXTS = 50_000
+#: Texts of each language that a sample has at least, or all if there are fewer.
+MIN_LANGUAGE_TEXTS = 1_000
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -81,20 +83,32 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def sampled(rows: DataFrame, sizes: dict[str, int], max_texts: int, min_texts: int = MIN_LANGUAGE_TEXTS) -> DataFrame:
+    """About ``max_texts`` of ``rows``, by their hash in ``key``: of each language its share, but ``min_texts`` at least.
+
+    ``sizes`` has the number of rows of each language; one with fewer than ``min_texts`` is taken whole.
+    """
+    parts, total = 1 << 40, sum(sizes.values())
+    limits = [(name, int(parts * min(1.0, max(max_texts / total, min_texts / n)))) for name, n in sizes.items()]
+    shares = rows.sparkSession.createDataFrame(limits, "lang string, below long")
+    return rows.join(F.broadcast(shares), "lang").filter(F.pmod("key", F.lit(parts)) < F.col("below")).select(rows.columns)
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-          max_texts: int = MAX_TRAINING_TEXTS) -> LanguageModel:
+          max_texts: int = MAX_TRAINING_TEXTS, id_col: str = "doc_id") -> LanguageModel:
     """Learn from the rows of ``labelled`` whose text and language are not null.
 
-    Of more than ``max_texts`` such rows, a sample of about that many is used,
-    chosen by the hash of the text. Without any row the model knows no language.
+    Of more than ``max_texts`` such rows, a sample of about that many is used, chosen
+    in each language by the hash of id and text (see :func:`sampled`); how frequent a
+    language is counts over all rows. Without any row the model knows no language.
     """
-    rows = labelled.select(quoted(text_col).alias("text"), quoted(lang_col).cast("string").alias("lang")).dropna()
+    key = F.xxhash64(quoted(id_col), quoted(text_col)).alias("key")
+    rows = labelled.select(quoted(text_col).alias("text"), quoted(lang_col).cast("string").alias("lang"), key).dropna()
     languages = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy("lang").collect()}
     total = sum(languages.values())
     if total > max_texts:
-        parts = 1 << 20
-        rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) < int(parts * max_texts / total))
-    table = rows.mapInArrow(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+        rows = sampled(rows, languages, max_texts)
+    table = rows.select("text", "lang").mapInArrow(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     names = sorted(languages)
     counts = np.zeros((len(names), 1 << BUCKET_BITS))
     row = {name: i for i, name in enumerate(names)}
