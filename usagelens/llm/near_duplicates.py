@@ -1,8 +1,10 @@
 """Near-duplicate documents: DartMinHash signatures, banded joining, exact check.
 
-A document is a weighted set of shingles (runs of five words). Every shingle
-throws darts, made from its hash, into a plane of weight and rank; those within
-the shingle's weight hit. Each dart belongs to one coordinate of the signature,
+A document is a set of shingles (runs of five words), each with a weight of 1 however
+often it occurs, so a text and the same text several times in a row are near copies.
+Signatures can be made of weighted sets too. Every shingle throws darts, made from
+its hash, into a plane of weight and rank; those within the shingle's weight hit.
+Each dart belongs to one coordinate of the signature,
 which keeps its earliest dart. Two sets agree in a coordinate with the probability
 of their weighted Jaccard similarity. Darts are thrown rank level by rank level
 only until every coordinate has one, so the cost doesn't multiply with the
