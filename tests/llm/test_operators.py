@@ -104,7 +104,18 @@ def test_near_duplicate_classes(spark, docs):
     assert all(found[i] == i for i in range(8, 41))
 
 
-def test_chained_near_duplicates_equal_a_comparison_of_all_pairs(spark):
+def linked_at(sets, least):
+    """Smallest member of each set's class when all pairs with at least this weighted similarity are linked."""
+    found = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if (sets[i] & sets[j]).total() >= least * (sets[i] | sets[j]).total():
+                old, new = max(found[i], found[j]), min(found[i], found[j])
+                found = [new if c == old else c for c in found]
+    return found
+
+
+def test_chained_near_duplicates_lie_between_two_comparisons_of_all_pairs(spark):
     """Made-up versions of a text, each an edit of an earlier one, with repeated rows and null ids among them."""
     rng = np.random.default_rng(5)
     texts = [prose(s, 150).split() for s in (50, 51)]
@@ -114,17 +125,14 @@ def test_chained_near_duplicates_equal_a_comparison_of_all_pairs(spark):
         words[at:at + int(rng.integers(1, 14))] = [f"new{i}"]
         texts.append(words)
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
-    sets = [{tuple(t[j:j + 5]) for j in range(len(t) - 4)} for t in texts]
-    expected = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
-                old, new = max(expected[i], expected[j]), min(expected[i], expected[j])
-                expected = [new if c == old else c for c in expected]
+    sets = [collections.Counter(tuple(t[j:j + 5]) for j in range(len(t) - 4)) for t in texts]
     odd = [(None, "no id"), (None, "no id"), (3, rows[3][1]), (None, rows[3][1])]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows + odd, "doc_id long, text string")).collect()
-    assert {r["doc_id"]: r["class_id"] for r in found if r["doc_id"] is not None} == dict(enumerate(expected))
-    assert len(found) == len(rows) + 4 and sum(r["kept"] for r in found) == len(set(expected)) + 1
+    classes = {r["doc_id"]: r["class_id"] for r in found if r["doc_id"] is not None}
+    assert all(classes[i] == classes[c] for i, c in enumerate(linked_at(sets, 0.85)))
+    loose = linked_at(sets, 0.5)
+    assert all(loose[i] == loose[classes[i]] for i in classes)
+    assert len(found) == len(rows) + 4 and sum(r["kept"] for r in found) == len(set(classes.values())) + 1
 
 
 def test_one_row_of_each_class_stays_and_is_mixed(spark):

@@ -1,28 +1,24 @@
-"""Near-duplicate documents: DartMinHash signatures, banded joining, exact check.
-
-A document is a set of shingles (runs of five words), each with a weight of 1 however
-often it occurs, so a text and the same text several times in a row are near copies.
-Signatures can be made of weighted sets too. Every shingle throws darts, made from
-its hash, into a plane of weight and rank; those within the shingle's weight hit.
-Each dart belongs to one coordinate of the signature,
-which keeps its earliest dart. Two sets agree in a coordinate with the probability
-of their weighted Jaccard similarity. Darts are thrown rank level by rank level
-only until every coordinate has one, so the cost doesn't multiply with the
-number of coordinates.
-
-Exact copies are joined first. Documents that agree in a band of coordinates meet
-there, and pairs whose shingle sets are similar enough are links; connected
-documents are one class. Each document is first compared with the first one that
-it meets in any band, which makes one class of a large group of copies. Bands
-whose members are still in several classes go on: their members are compared
-with a few leaders at a time, not all with all. Leaders then leave, and the next
-round takes more of them, so that no link is missed.
+"""Near-duplicate documents: weighted DartMinHash signatures, joined by bands.
+
+A document is a weighted set of shingles (runs of five words); a shingle weighs as
+much as it occurs. Every shingle throws darts, made from its hash, into a plane of
+weight and rank; those within the shingle's weight hit. Each dart belongs to one
+coordinate of the signature, which keeps its earliest dart. Two documents agree in a
+coordinate with the probability of their weighted Jaccard similarity. Darts are
+thrown rank level by rank level only until every coordinate has one, so the cost
+doesn't multiply with the number of coordinates.
+
+A band is a choice of coordinates, and documents that agree in all coordinates of a
+band are linked; connected documents are one class. Each row is linked with the first
+row of its band, never with all others, so the number of links grows with the rows,
+however large a group of copies is. Bands are long, which makes agreement strict:
+with similarity 0.8 two documents are linked with a probability of 0.98, with 0.7 of
+0.5, with 0.6 of 0.08 and with 0.5 of 0.006. Exact copies are joined first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +27,11 @@ from pyspark.sql import functions as F
 
 from usagelens.llm.text import mix64, quoted, shingles, text_blocks
 from usagelens.operators.components import connected_components
+from usagelens.operators.joins import salted_join
 from usagelens.sources.sinks import materialized
 
-#: At a similarity of 0.8 a pair shares no band with probability (1 - 0.8**6)**32, 1 in 16,000.
-BANDS, ROWS = 32, 6
-#: Leaders of a band in the first round that has several, and how many times more each further round takes.
-FIRST_LEADERS, MORE_LEADERS = 16, 8
+#: Coordinates of a signature, number of bands, and coordinates in each.
+COORDINATES, BANDS, LENGTH = 256, 100, 14
 #: The first level of ranks ends here; each further one is as large as all before it.
 FIRST_RANK = 2.0**-2
 _EMPTY = np.uint64(2**64 - 1)
@@ -85,99 +80,60 @@ def dart_signatures(elements: np.ndarray, offsets: np.ndarray, size: int, weight
     return found.reshape(sets, size)
 
 
-def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
+def _bands(size: int, bands: int, length: int) -> np.ndarray:
+    """The coordinates of each band: ``length`` different ones of ``size``, the same in every task."""
+    order = mix64(np.arange(bands * size, dtype=np.uint64), 6).reshape(bands, size)
+    return np.argsort(order, axis=1)[:, :length]
+
+
+def band_keys(signatures: np.ndarray, bands: int = BANDS, length: int = LENGTH) -> np.ndarray:
     """A key for each band of the signatures; equal keys mean equal coordinates there."""
-    rows = signatures.reshape(len(signatures), bands, -1)
     keys = np.arange(bands, dtype=np.uint64)[None, :].repeat(len(signatures), axis=0)
-    for r in range(rows.shape[2]):
-        keys = mix64(keys ^ rows[:, :, r], 5)
+    for chosen in _bands(signatures.shape[1], bands, length).T:
+        keys = mix64(keys ^ signatures[:, chosen], 5)
     return keys.view(np.int64)
 
 
-def _classes(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``node`` and ``component`` of all rows with a link; ``members`` has ``row`` and ``band``.
+def weighted_sets(elements: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each set's different elements, where each set's start, and how often each element occurs."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    order = np.lexsort((elements, owner))
+    elements, owner = elements[order], owner[order]
+    first = np.flatnonzero(np.concatenate([[True], (elements[1:] != elements[:-1]) | (owner[1:] != owner[:-1])])) if len(elements) else np.zeros(0, np.int64)
+    counts = np.diff(np.append(first, len(elements))).astype(np.float64)
+    return elements[first], np.searchsorted(owner[first], np.arange(len(offsets))), counts
 
-    ``linked`` keeps the pairs ``a``, ``b`` that are similar enough. Pairs within a class
-    need no comparison; all others that share a band get one.
-    """
-    # one comparison for each row, with the first row that it meets: most copies are classed after it
-    first = members.groupBy("band").agg(F.min("row").alias("a"))
-    links = [materialized(linked(
-        members.join(first, "band").groupBy(F.col("row").alias("b")).agg(F.min("a").alias("a")).filter("a != b")), "near-duplicates")]
-    classes = connected_components(links[0])
-    leaders_per_band = FIRST_LEADERS
-    while True:
-        known = members.join(classes.withColumnRenamed("node", "row"), "row", "left").select(
-            "row", "band", F.coalesce("component", "row").alias("component"))
-        undecided = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        members = materialized(known.join(undecided, "band", "left_semi"), "near-duplicates")
-        if members.isEmpty():
-            return classes
-        slot = F.pmod(F.xxhash64("row", F.lit(leaders_per_band)), F.lit(leaders_per_band))
-        leaders = members.groupBy("band", slot.alias("slot")).agg(
-            F.min("row").alias("leader"), F.min_by("component", "row").alias("leader_component")).drop("slot")
-        met = members.join(leaders, "band").filter("component != leader_component")
-        pairs = met.select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct()
-        found = materialized(linked(pairs), "near-duplicates")
-        if not found.isEmpty():
-            links.append(found)
-            classes = connected_components(reduce(DataFrame.union, links))
-        members = members.select("row", "band").join(leaders.select("band", F.col("leader").alias("row")), ["band", "row"], "left_anti")
-        leaders_per_band *= MORE_LEADERS
-
-
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def near_duplicates(docs: DataFrame, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``class_id``, ``class_size``, ``kept`` and ``text_md5`` for every row of ``docs``.
 
-    A class holds documents that are connected by links: equal texts, or word
-    shingles with a Jaccard similarity of at least ``similarity``. ``class_id`` is
-    its smallest id, null if it has none, and one row of the class is kept: one with
-    that id. A text shorter than a shingle is one shingle. Texts without words are
-    only alike if they are equal; a null text equals other null texts. Ids are
+    A class holds documents that are connected by links: equal texts, or agreement in
+    a band of signatures, which is all but sure at a similarity of 0.8 (see above).
+    ``class_id`` is its smallest id, null if it has none, and one row of the class is
+    kept: one with that id. A text shorter than a shingle is one shingle. Texts without
+    words are only alike if they are equal; a null text equals other null texts. Ids are
     integers and may be null or repeated. An empty table gives an empty result.
     """
     @F.arrow_udf("array<long>")
     def bands(texts: pa.Array) -> pa.Array:
         parts = []
         for block in text_blocks(texts):
-            elements, offsets = shingles(block, shingle)
-            keys = band_keys(dart_signatures(elements, offsets, BANDS * ROWS))
+            elements, offsets, weights = weighted_sets(*shingles(block, shingle))
+            keys = band_keys(dart_signatures(elements, offsets, COORDINATES, weights))
             has = np.diff(offsets) > 0
             ends = np.concatenate([[0], np.cumsum(has * BANDS)]).astype(np.int32)
             parts.append(pa.ListArray.from_arrays(ends, pa.array(keys[has].ravel(), pa.int64())))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
 
-    @F.arrow_udf("array<long>")
-    def contents(texts: pa.Array) -> pa.Array:
-        parts = []
-        for block in text_blocks(texts):
-            elements, offsets = shingles(block, shingle)
-            parts.append(pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(elements.view(np.int64))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
-
     source = docs.select(quoted(id_col).cast("long").alias("id"), quoted(text_col).alias("text")).withColumn("same", F.md5("text"))
     # numbers tell rows of one id apart; they are only used as stored here
     signed = materialized(source.select("id", "same", bands("text").alias("bands"), F.monotonically_increasing_id().alias("row")), "near-duplicates")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
     firsts = materialized(signed.groupBy("same").agg(first, F.count("*").alias("copies")).select("same", "copies", "first"), "near-duplicates")
-    leading = firsts.select("same", "first.id", "first.row")
-    distinct = signed.join(leading.select("row"), "row").select("row", F.explode("bands").alias("band"))
-    shared = distinct.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = materialized(distinct.join(shared, "band", "left_semi"), "near-duplicates")
-    place = F.coalesce("id", F.lit(0)).alias("place")
-    needed = leading.join(members.select("row").distinct(), "row").select("row", "same", place)
-    texts = source.select("same", "text", place).join(needed, ["place", "same"]).dropDuplicates(["place", "same"])
-    sets = materialized(texts.select("row", F.array_distinct(contents("text")).alias("set")), "near-duplicates")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        # many rows may have the same "a": it comes last, on rows that are wide enough for Spark to split such a key
-        compared = pairs.join(sets.select(F.col("row").alias("b"), F.col("set").alias("right")), "b").join(
-            sets.select(F.col("row").alias("a"), F.col("set").alias("left")), "a")
-        sizes, both = F.size("left") + F.size("right"), F.size(F.array_intersect("left", "right"))
-        near_sizes = F.least(F.size("left"), F.size("right")) >= similarity * F.greatest(F.size("left"), F.size("right"))
-        return compared.filter(near_sizes & (both / (sizes - both) >= similarity)).select("a", "b")
-
-    classes = _classes(members, linked)
+    members = signed.join(firsts.select("first.row"), "row").select("row", F.explode("bands").alias("band"))
+    shared = materialized(members.groupBy("band").agg(F.min("row").alias("first"), F.count("*").alias("_rows")).filter("_rows > 1"), "near-duplicates")
+    links = salted_join(members, shared.select("band", "first"), "band", ["row"], counts=shared.select("band", "_rows"))
+    classes = connected_components(links.filter("row != first").select("row", "first").distinct(), "row", "first")
     classed = firsts.join(classes, firsts["first.row"] == classes["node"], "left").select(
         "same", "copies", "first", F.coalesce("component", "first.row").alias("component"))
     whole = classed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("class_size"))
@@ -197,4 +153,3 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kept = keyed(near_duplicates(docs, id_col=id_col, text_col=text_col).filter("kept"), F.coalesce("text_md5", F.lit("")).alias(keys[1]))
     marked = keyed(docs, "*", F.coalesce(F.md5(quoted(text_col)), F.lit("")).alias(keys[1]))
     return marked.join(kept, keys, "left_semi").dropDuplicates(keys).select([quoted(c) for c in docs.columns])
-
