@@ -18,15 +18,19 @@ from usagelens.operators import (
     accounts,
     activity,
     cohorts,
+    concurrency,
     graph,
     modeling,
+    persona_versions,
     personas,
     quality,
+    reconciliation,
     reports,
     sessions,
     signups,
     sketches,
     staging,
+    turnover,
     versions,
 )
 from usagelens.plans import build, incremental, stores
@@ -459,3 +463,37 @@ def user_engagement_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def daily_active_forecast(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Daily active users forecast for the four weeks after the last active day up to ``as_of``."""
     return modeling.daily_active_forecast(activity.daily_active_users(staged_conversations(spark, folder), as_of), as_of)
+
+
+# --- capacity, personas over time, turnover --------------------------------
+
+def peak_concurrent_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: the most conversations running at one moment, and when."""
+    return concurrency.peak_concurrent_conversations(_tables(spark, folder).conversation())
+
+
+def persona_version_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Personas whose prompt or context length changed between versions."""
+    return persona_versions.persona_version_drift(_tables(spark, folder).persona_version())
+
+
+def persona_version_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations, minutes and users under each version of each persona."""
+    return persona_versions.persona_version_usage(_tables(spark, folder).persona_version(), staged_conversations(spark, folder))
+
+
+def power_user_personas(spark: SparkSession, folder: str, min_weekly_minutes: int = 60) -> DataFrame:
+    """Use of each persona by power users and by all others."""
+    return personas.power_user_personas(staged_personas(spark, folder), staged_conversations(spark, folder), min_weekly_minutes)
+
+
+def activity_account_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Live conversation minutes by whether, or why not, they reach an active external account."""
+    return reconciliation.activity_account_reconciliation(
+        staged_conversations(spark, folder), _tables(spark, folder).users(), staged_accounts(spark, folder))
+
+
+def weekly_user_turnover(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
+    """New, continuing, returning and lost users per week, estimated from the daily user sketches stored in ``out_dir``."""
+    sketches = _stored(turnover.daily_user_sketches(staged_conversations(spark, folder)), out_dir, "daily_user_sketches")
+    return turnover.weekly_user_turnover(sketches, as_of)

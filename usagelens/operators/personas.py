@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.functions import days_between, is_live, text_length
+from usagelens.functions import days_between, is_live, ratio, text_length, week_bucket
 from usagelens.operators.calendar import _date
+from usagelens.operators.joins import HOT_KEY_MIN_ROWS, salted_join
 
 MINUTES = "conversation_length_minutes"
 
@@ -98,3 +99,30 @@ def persona_conversation_usage(personas: DataFrame, conversations: DataFrame) ->
         F.coalesce("distinct_users", F.lit(0)).cast("long").alias("distinct_users"),
         "last_conversation_at",
     )
+
+
+def power_users(conversations: DataFrame, min_weekly_minutes: int = 60) -> DataFrame:
+    """``owner_id`` of everyone with at least so many live minutes in some Monday-based week."""
+    weekly = conversations.filter(is_live("is_deleted") & F.col("owner_id").isNotNull()).groupBy(
+        "owner_id", week_bucket("created_at").alias("week")).agg(F.sum(MINUTES).alias("minutes"))
+    return weekly.filter(F.col("minutes") >= min_weekly_minutes).select("owner_id").distinct()
+
+
+def power_user_personas(personas: DataFrame, conversations: DataFrame, min_weekly_minutes: int = 60,
+                        hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Per persona: users and conversations of power users and of all others, and each group's share.
+
+    A share is the persona's part of all conversations that the group holds with any
+    persona; it is NULL if there are none. Weekly minutes count with or without a persona.
+    """
+    held = conversations.filter(is_live("is_deleted") & F.col("owner_id").isNotNull() & F.col("persona_uuid").isNotNull()).select(
+        "persona_uuid", "owner_id", "conversation_uuid").distinct()
+    power = power_users(conversations, min_weekly_minutes).withColumn("is_power", F.lit(True))
+    marked = salted_join(held, power, "owner_id", ["persona_uuid", "conversation_uuid"], "left", min_rows=hot_key_min_rows)
+    groups = {"power": F.col("is_power"), "other": F.col("is_power").isNull()}
+    counts = [F.count_distinct(F.when(is_in, F.col(c))).alias(f"{group}_{name}")
+              for name, c in (("users", "owner_id"), ("conversations", "conversation_uuid")) for group, is_in in groups.items()]
+    names = ["power_users", "other_users", "power_conversations", "other_conversations"]
+    rows = personas.select("persona_id", "persona_name", "persona_uuid").join(marked.groupBy("persona_uuid").agg(*counts), "persona_uuid", "left").select(
+        "persona_id", "persona_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in names])
+    return rows.select("*", *[ratio(F.col(c), rows.agg(F.sum(c)).scalar()).alias(f"{c.split('_')[0]}_share") for c in names[2:]])

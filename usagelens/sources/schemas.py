@@ -1,4 +1,4 @@
-"""Declared schemas of the four raw inputs, as the replication loader exports them."""
+"""Declared schemas of the raw inputs, as the replication loader exports them."""
 
 from __future__ import annotations
 
@@ -65,9 +65,12 @@ PERSONA = schema_of(
     "greeting string, is_draft boolean, session_id string, public_id string"
 )
 
+PERSONA_VERSION = StructType([*PERSONA.fields, *schema_of("_sdc_sequence bigint, _sdc_received_at timestamp_ntz").fields])
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "users": USERS,
     "conversation": CONVERSATION,
     "billing_accounts": BILLING_ACCOUNTS,
     "persona": PERSONA,
+    "persona_version": PERSONA_VERSION,
 }

@@ -24,7 +24,7 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The four raw inputs that live side by side in one folder."""
+    """The raw inputs that live side by side in one folder."""
 
     spark: SparkSession
     folder: str
@@ -40,3 +40,6 @@ class RawTables:
 
     def persona(self) -> DataFrame:
         return read_raw(self.spark, self.folder, "persona")
+
+    def persona_version(self) -> DataFrame:
+        return read_raw(self.spark, self.folder, "persona_version")
