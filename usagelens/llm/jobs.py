@@ -8,7 +8,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.llm import fingerprints, language, merge_dropout, mixing, near_duplicates, ngram_model, repetition, sharding, url_filter, warc
+from usagelens.llm import (
+    fingerprints,
+    language,
+    merge_dropout,
+    mixing,
+    near_duplicates,
+    ngram_model,
+    repetition,
+    sharding,
+    source_audit,
+    url_filter,
+    vector_codes,
+    warc,
+)
 from usagelens.sources.sinks import workspace_dir
 
 
@@ -102,3 +115,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model of four fifths of them."""
     docs = _table(spark, folder, "documents")
     return ngram_model.score(docs, ~_held_out(5)).withColumn("held_out", F.coalesce(_held_out(5), F.lit(False)))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, its error, and a digest of the codebooks."""
+    coded, book = vector_codes.compress(_table(spark, folder, "embeddings"))
+    return coded.withColumn("codebooks_sha256", F.lit(vector_codes.codebook_digest(book)))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that each overuses."""
+    return source_audit.audit(_table(spark, folder, "documents"))
