@@ -18,6 +18,7 @@ from usagelens.llm import (
     repetition,
     sharding,
     source_audit,
+    toxicity,
     url_filter,
     vector_codes,
     warc,
@@ -126,3 +127,11 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ, and the terms that each overuses."""
     return source_audit.audit(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    model = toxicity.train(docs.filter(~F.col("held_out")).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"))
+    return toxicity.judge(docs, model).drop("text")
