@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagelens.llm.text import quoted
+from usagelens.llm.text import quoted, split_words, text_blocks, utf8
 from usagelens.sources.sinks import materialized
 
 #: Added to each count, so that no share is zero.
@@ -30,7 +30,9 @@ PRIOR = 5
 BLOCK_TERMS = 1024
 #: Node pairs that are followed at once, and results that a task holds before it passes them on.
 _WALKED, _HELD = 1 << 19, 1 << 22
-_BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_BLOCK_BYTES = 8 << 20
+#: What each byte of a text becomes: ASCII letters in lower case and all of other characters stay, the rest is blank.
+_IN_TERMS = np.array([b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint8)
 
 
 def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -150,16 +152,40 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from passed_on()
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All terms of ``texts`` in a row, and where each text's start: every byte of a character between terms becomes a blank."""
+    data, offsets = utf8(texts)
+    return split_words(pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(_IN_TERMS[data])))
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and texts of each term in each source, block by block."""
+    for batch in batches:
+        groups = pa.table([batch["lang"], batch["source"]], ["lang", "source"])
+        known = groups.group_by(["lang", "source"]).aggregate([])
+        number = groups.append_column("row", pa.array(np.arange(len(groups)))).join(
+            known.append_column("group", pa.array(np.arange(len(known)))), ["lang", "source"]).sort_by("row")["group"].to_numpy()
+        at = 0
+        for block in text_blocks(batch["text"], _BLOCK_BYTES):
+            words, offsets = _words(block)
+            coded = words.dictionary_encode()
+            size = max(1, len(coded.dictionary))
+            in_text, times = np.unique(np.repeat(np.arange(len(block)), np.diff(offsets)) * size + coded.indices.to_numpy(), return_counts=True)
+            pairs, place = np.unique(number[at + in_text // size] * size + in_text % size, return_inverse=True)
+            n, docs = np.bincount(place, times, len(pairs)).astype(np.int64), np.bincount(place, minlength=len(pairs))
+            group = pa.array(pairs // size)
+            yield pa.RecordBatch.from_arrays([
+                known["lang"].combine_chunks().take(group), known["source"].combine_chunks().take(group), coded.dictionary.take(pa.array(pairs % size)),
+                pa.array(n), pa.array(docs)], ["lang", "source", "term", "n", "docs"])
+            at += len(block)
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``term``, ``n``, ``docs`` and ``cells`` (count per source) of every term; ``docs`` has ``lang``, ``source`` and ``text``."""
-    upper = "".join(map(chr, range(65, 91)))
-    words = F.filter(F.split(F.translate("text", upper, upper.lower()), _BETWEEN_TERMS), lambda w: w != "")
-    marked = F.concat(F.transform(words, lambda t: F.struct(t.alias("term"), F.lit(0).alias("new"))),
-                      F.transform(F.array_distinct(words), lambda t: F.struct(t.alias("term"), F.lit(1).alias("new"))))
-    found = docs.select("lang", "source", F.explode(marked).alias("w"))
-    cells = found.groupBy("lang", "source", "w.term").agg(F.sum(1 - F.col("w.new")).alias("n"), F.sum("w.new").cast("long").alias("docs"))
+    found = docs.select("lang", "source", "text").mapInArrow(_counts, "lang string, source string, term string, n long, docs long")
+    cells = found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     return cells.groupBy("lang", "term").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", F.col("n").cast("long").alias("n"))).alias("cells"))
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("cells"))
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
