@@ -39,12 +39,12 @@ def test_toxicity_of_held_out_texts(spark):
                 words.insert(int(rng.integers(0, len(words))), word.title() if i % 3 else word + "!")
         rows.append((i, " ".join(words), int(i % 8 == 0), "own"))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, evidence string")
-    model = toxicity.train(table.filter("doc_id < 400"))
+    model = toxicity.train(table.filter("doc_id < 400"), table)
     found = toxicity.judge(table.filter("doc_id >= 400"), model).collect()
     assert sum(r["predicted"] == r["toxic"] for r in found) >= 196
     toxic = [r for r in found if r["predicted"]]
     assert np.mean([e % 8 == 0 for r in toxic for e in r["evidence"]]) > 0.9 and all(0 <= r["score"] <= 1 for r in found)
-    small = toxicity.train(table.filter("doc_id < 400"), max_examples=40)
+    small = toxicity.train(table.filter("doc_id < 400"), table, max_examples=40)
     assert 20 <= sum(small.toxic) <= 60 and set(small.weights[small.toxic == 1]) == {50 / 40}
 
 
@@ -52,7 +52,7 @@ def test_odd_texts_and_labels(spark):
     schema = "doc_id long, text string, toxic int"
     odd = spark.createDataFrame([(1, None, 0), (2, "", 1), (None, "x" * 100_000, None), (3, "12 !? \n", 7), (3, "word " * 50_000, 1)], schema)
     for training in (odd, odd.limit(0)):
-        found = toxicity.judge(odd, toxicity.train(training)).collect()
+        found = toxicity.judge(odd, toxicity.train(training, odd)).collect()
         assert len(found) == 5 and all(0 <= r["score"] <= 1 and r["evidence"] == [] for r in found)
-    assert toxicity.judge(odd.limit(0), toxicity.train(odd)).count() == 0
+    assert toxicity.judge(odd.limit(0), toxicity.train(odd, odd)).count() == 0
     assert toxicity._terms(pa.array(["Ab abcdef", ""]))[0].to_pylist() == ["ab", "abcdef", "", "abcd"]

@@ -133,5 +133,5 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     docs = _table(spark, folder, "documents").select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    model = toxicity.train(docs.filter(~F.col("held_out")).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.train(docs.filter(~F.col("held_out")), _table(spark, folder, "labels"))
     return toxicity.judge(docs, model).drop("text")

@@ -1,8 +1,8 @@
 """Toxicity of texts from their nearest labelled examples.
 
 A text is a vector of telling terms: words, and the first four letters of longer words,
-that occur clearly more often in toxic examples or in others than chance allows. They are
-weighted by TF-IDF. The nearest examples by cosine vote, nearer ones with more
+that toxic examples have several times as often as others, and more so than chance
+allows. They are weighted by TF-IDF. The nearest examples by cosine vote, nearer ones with more
 weight, and a monotone curve turns the vote into the share of toxic texts that examples
 with such a vote have themselves. The voters are returned as evidence.
 
@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.llm.text import quoted, text_blocks, with_fields
+from usagelens.sources.sinks import materialized
 
 #: Examples are taken at random up to about so many toxic and as many other ones.
 MAX_EXAMPLES = 10_000
-#: Least log-likelihood ratio of a telling term (one chance in 10,000), and how many of the most telling are kept.
-LEAST_RATIO, MAX_TERMS = 15.0, 20_000
+#: How many times as often toxic examples must have a telling term, and how many of the most telling are kept.
+LEAST_LIFT, MAX_TERMS = 3.0, 20_000
 NEIGHBOURS, BLOCK, STEM = 15, 64, 4
 
 
@@ -145,11 +146,16 @@ class Model:
     without_terms: float
 
     def vote(self, terms: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[float, np.ndarray]:
-        """Share of toxic votes, and the voters; example ``but`` doesn't vote."""
+        """Share of toxic votes, and the voters; example ``but`` doesn't vote.
+
+        A voter's own label counts by its cosine, the rest of the vote is the share of
+        toxic texts without telling terms; so are the votes of neighbours that are missing.
+        """
         found, cosines = self.index.nearest(terms, weights, NEIGHBOURS + (but >= 0))
         found, cosines = found[found != but][:NEIGHBOURS], cosines[found != but][:NEIGHBOURS]
-        votes = self.weights[found] / (1.05 - np.minimum(cosines, 1))
-        return float(votes @ self.toxic[found] / votes.sum()) if len(found) else self.without_terms, found
+        near, base = np.minimum(cosines, 1), self.without_terms
+        votes = self.weights[found] @ (near * self.toxic[found] + (1 - near) * base) + (NEIGHBOURS - len(found)) * base
+        return float(votes / (self.weights[found].sum() + NEIGHBOURS - len(found))), found
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
         """A score from 0 to 1 for each text, and the ids of the examples that voted."""
@@ -161,18 +167,22 @@ class Model:
         return scores, evidence
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_examples: int = MAX_EXAMPLES) -> Model:
-    """A model of rows labelled 1 (toxic) or 0; rows with another or no label are left out.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_examples: int = MAX_EXAMPLES) -> Model:
+    """A model of the texts in ``docs`` whose id has the label 1 (toxic) or 0 in ``labels``.
 
-    Above ``max_examples`` toxic or other rows, about that many of them are taken, by
-    a hash of id and text, and each then counts for as many as it stands for. Without
-    rows every text scores 0.
+    Above ``max_examples`` toxic or other ones, about that many of them are taken, by a hash
+    of the id, and each then counts for as many as it stands for. The labels are sampled
+    before they meet the texts. Equal texts are one example. Ids should be unique; rows without
+    an id or with another or no label are left out. Without examples every text scores 0.
     """
-    rows = labelled.select(quoted(id_col).cast("long").alias("id"), F.coalesce(quoted(text_col), F.lit("")).alias("text"), quoted(label_col).cast("int").alias("toxic")).filter("toxic IN (0, 1)")
-    totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    own = quoted(id_col).cast("long").alias("id")
+    known = docs.select(own).join(labels.select(own, quoted(label_col).cast("int").alias("toxic")).filter("toxic IN (0, 1)"), "id")
+    totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = [min(1.0, max_examples / totals.get(y, 1)) for y in (0, 1)]
-    chance = F.shiftrightunsigned(F.xxhash64("id", "text"), 11) * 2.0**-53
-    examples = rows.filter(chance < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
+    chance = F.shiftrightunsigned(F.xxhash64("id"), 11) * 2.0**-53
+    taken = known.filter(chance < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).distinct()
+    texts = docs.select(own, F.coalesce(quoted(text_col), F.lit("")).alias("text")).join(F.broadcast(taken), "id")
+    examples = materialized(texts.groupBy("text", "toxic").agg(F.min("id").alias("id")), "toxicity")
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,14 +196,19 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                 yield pa.RecordBatch.from_arrays([terms, *map(pa.array, counts)], ["term", "toxic", "other"])
 
     counts = examples.mapInArrow(found, "term string, toxic long, other long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    n = [max(1, round(totals.get(y, 0) * share[y])) for y in (0, 1)]
+    sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
+    n = [max(1, sizes.get(y, 0)) for y in (0, 1)]
 
     def surprise(seen: str, of: int) -> F.Column:
         expected = (F.col("toxic") + F.col("other")) * (of / sum(n))
         return F.when(F.col(seen) > 0, F.col(seen) * F.log(F.col(seen) / expected)).otherwise(0.0)
 
     ratio = 2 * (surprise("toxic", n[1]) + surprise("other", n[0]))
-    telling = counts.withColumn("ratio", ratio).filter(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("ratio"), "term").limit(MAX_TERMS).collect()
+    often = F.col("toxic") * n[0] >= LEAST_LIFT * F.col("other") * n[1]
+    counts = materialized(counts, "toxicity")
+    # of all terms, about one passes this log-likelihood ratio by chance
+    least = 2 * np.log(max(2, counts.count()))
+    telling = counts.withColumn("ratio", ratio).filter(often & (F.col("ratio") >= float(least))).orderBy(F.desc("ratio"), "term").limit(MAX_TERMS).collect()
     vocabulary = pa.array([r["term"] for r in telling], pa.string())
     rarity = np.log(1 + sum(n) / np.array([r["toxic"] + r["other"] for r in telling], np.float64))
 
