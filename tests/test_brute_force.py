@@ -9,7 +9,7 @@ import pytest
 
 from tests.fixtures import conversation_rows, ts
 from usagelens import jobs
-from usagelens.operators import concurrency, persona_versions
+from usagelens.operators import concurrency, modeling, persona_versions
 
 AS_OF = dt.date(2025, 6, 30)
 
@@ -182,3 +182,26 @@ def test_weekly_user_turnover(spark, tables):
         seen |= now
         assert all(abs(got - x) <= 0.05 * math.sqrt(x * len(seen)) for got, x in zip(r[1:], exact))
         before = now
+
+
+def test_user_inactivity_risk(spark, sf_small):
+    """Scores rank owners who went quiet about as well as their number of active days does, or better."""
+    folder, day = sf_small.replace("sf0.001", "sf0.01"), dt.date(2025, 4, 1)
+    dates = collections.defaultdict(set)
+    for r in live(pq.read_table(f"{folder}/conversation.parquet").to_pylist()):
+        if r["owner_id"] is not None:
+            dates[r["owner_id"]].add(r["created_at"].date())
+    conversations = jobs.staged_conversations(spark, folder)
+    risks = dict(modeling.user_inactivity_risk(conversations, day).collect())
+    assert set(risks) == {o for o, d in dates.items() if any(0 <= (day - x).days <= 90 for x in d)}
+    quiet = {o: not any(1 <= (x - day).days <= 30 for x in dates[o]) for o in risks}
+
+    def share_of_pairs(score):
+        pairs = [(score[a] > score[b]) + (score[a] == score[b]) / 2 for a in risks if quiet[a] for b in risks if not quiet[b]]
+        return sum(pairs) / len(pairs)
+
+    fewest = share_of_pairs({o: -sum(x <= day for x in dates[o]) for o in risks})
+    assert share_of_pairs(risks) >= fewest - 0.01 and all(0 <= r <= 1 for r in risks.values())
+    until = modeling.user_inactivity_risk(conversations.filter(f"created_at < '{day + dt.timedelta(days=1)}'"), day)
+    assert dict(until.collect()) == pytest.approx(risks, abs=1e-6)
+    assert modeling.user_inactivity_risk(conversations, dt.date(2020, 1, 1)).count() == 0

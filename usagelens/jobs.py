@@ -33,6 +33,7 @@ from usagelens.operators import (
     turnover,
     versions,
 )
+from usagelens.operators.calendar import _date
 from usagelens.plans import build, incremental, stores
 from usagelens.sources import RawTables, publish_table, publish_view, workspace_dir
 
@@ -497,3 +498,9 @@ def weekly_user_turnover(spark: SparkSession, folder: str, as_of: AsOf = None, o
     """New, continuing, returning and lost users per week, estimated from the daily user sketches stored in ``out_dir``."""
     sketches = _stored(turnover.daily_user_sketches(staged_conversations(spark, folder)), out_dir, "daily_user_sketches")
     return turnover.weekly_user_turnover(sketches, as_of)
+
+
+def user_inactivity_risk(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Risk of each recently active owner of going quiet in the 30 days after ``as_of``."""
+    day = spark.range(1).select(_date(as_of)).first()[0]
+    return modeling.user_inactivity_risk(staged_conversations(spark, folder), day)

@@ -1,6 +1,6 @@
-"""Learned views of activity: engagement segments and a daily forecast.
+"""Learned views of activity: engagement segments, a daily forecast and the risk of going quiet.
 
-Both use Spark ML estimators on features aggregated by Spark, so training
+All use Spark ML estimators on features aggregated by Spark, so training
 data never leaves the cluster.
 """
 
@@ -9,13 +9,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from usagelens.functions import days_between
+from usagelens.functions import day_bucket, days_between, is_live
 from usagelens.operators.activity import user_lifetime_summary
 from usagelens.operators.calendar import _date
 
@@ -113,3 +115,42 @@ def daily_active_forecast(daily: DataFrame, as_of: dt.date | str | None = None,
         F.greatest(F.col("pred"), F.lit(0.0)).alias("predicted_daily_active_users"),
     )
     return fitted.unionByName(ahead)
+
+
+# An owner counts as recently active for so many days, and as gone quiet after so many without activity.
+RECENT_DAYS, QUIET_DAYS = 90, 30
+# Days back over which active days are counted as features, besides all days.
+ACTIVITY_SPANS = [7, 14, 30, 90]
+
+
+def activity_before(conversations: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Per recently active owner and each of ``days``: how active it was up to that day, and whether it then went quiet.
+
+    Repeated rows and versions don't matter, as each date counts once for an owner.
+    """
+    active = conversations.filter(is_live("is_deleted") & F.col("owner_id").isNotNull()).select("owner_id", day_bucket("created_at").alias("date")).distinct()
+    past = F.datediff("day", "date")
+    told = active.select("owner_id", "date", F.explode(F.array(*[F.lit(d) for d in days])).alias("day")).groupBy("owner_id", "day").agg(
+        *[F.log1p(F.count_if(past.between(0, n - 1)).cast("double")).alias(f"days_{n}") for n in ACTIVITY_SPANS],
+        F.log1p(F.count_if(past >= 0).cast("double")).alias("days_all"), F.min(F.when(past >= 0, past)).alias("since"),
+        (F.count_if(past.between(-QUIET_DAYS, -1)) == 0).cast("double").alias("quiet"))
+    return told.filter(F.col("since") <= RECENT_DAYS).withColumn("since", F.log1p(F.col("since").cast("double")))
+
+
+def user_inactivity_risk(conversations: DataFrame, as_of: dt.date) -> DataFrame:
+    """Probability that each recently active owner has no live conversation in the 30 days after ``as_of``.
+
+    Learned at three earlier days, whose next 30 days all end by ``as_of``; later rows are
+    never read. Where these days show no owner going quiet, or none staying, the risk is
+    one over one more than the owner's active days.
+    """
+    known = conversations.filter(day_bucket("created_at") <= F.lit(as_of))
+    history = activity_before(known, [as_of - dt.timedelta(days=QUIET_DAYS * i) for i in (1, 2, 3)])
+    current = activity_before(known, [as_of])
+    if history.select("quiet").distinct().count() < 2:
+        return current.select("owner_id", (1 / (1 + F.expm1("days_all"))).alias("inactivity_risk"))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=[*[f"days_{n}" for n in ACTIVITY_SPANS], "days_all", "since"], outputCol="features"),
+        LogisticRegression(labelCol="quiet", regParam=0.001),
+    ]).fit(history)
+    return model.transform(current).select("owner_id", vector_to_array("probability")[1].alias("inactivity_risk"))
