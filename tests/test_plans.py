@@ -162,6 +162,8 @@ def test_signup_stream_fails_on_bad_text(spark):
         "UPDATED_AT", F.lit("02/30/2024 10:00:00"))
     with pytest.raises(Exception, match="unparseable"):
         store.apply_batch(updated, "1")
+    with pytest.raises(Exception, match="unparseable"):
+        store.apply_batch(updated.withColumn("CREATED_AT", F.lit(None).cast("string")), "2")
 
 
 def test_stored_mart_equals_lazy_mart(spark, sf_small):
