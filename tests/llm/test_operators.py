@@ -189,6 +189,21 @@ def test_scores_equal_direct_counts(spark, docs):
         assert r["base_score"] == pytest.approx(sum(np.log10(p(w)) for w in t)) and abs(r["score"] - expected) < 1e-3 * len(t)
 
 
+def test_scores_survive_other_file_splits(spark, docs):
+    """The cluster may have more or fewer cores, and so other splits, when the scores are read."""
+    folder = workspace_dir(spark, "test-docs")
+    docs.repartition(6).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    expected = {tuple(r) for r in ngram_model.score(stored, stored["doc_id"] % 5 != 0).collect()}
+    scored = ngram_model.score(stored, stored["doc_id"] % 5 != 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert {tuple(r) for r in scored.collect()} == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert ngram_model.score(stored.limit(0), stored["doc_id"] > 0).count() == 0
+
+
 def test_sketches_recover_the_differing_paragraphs(spark):
     sets = [([1, 2, 3], [2, 3, 4]), ([], []), (list(range(400)), list(range(200, 700))), ([5], [])]
     rows = spark.createDataFrame([([f"p{x}" for x in a], [f"p{x}" for x in b]) for a, b in sets], "a array<string>, b array<string>")

@@ -5,6 +5,8 @@ in blocks of a few megabytes. Each block sends the hashes of its distinct words
 and word pairs, with their counts in training documents, to the shards that these
 hashes fall into. A shard adds up the counts of all blocks and answers each block
 with the totals of what it sent. However frequent a pair is, a block sends it once.
+Blocks are stored as numbered words when they are first cut, so that the answers
+find the same blocks again, whatever the cluster looks like by then.
 
 From the answers a block makes a trie of the pairs that it needs: a level of words
 with their probabilities, and a level of followers. Pointers from words to
@@ -25,11 +27,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.llm.elias_fano import EliasFano
-from usagelens.llm.text import mix64, quoted, split_words, word_hashes
+from usagelens.llm.text import mix64, quoted, split_words, text_blocks, word_hashes
 from usagelens.llm.warc import open_store
 from usagelens.sources.sinks import workspace_dir
 
@@ -41,6 +44,23 @@ STEPS = 2048
 _END = np.uint64(0x2545F4914F6CDD1D)
 
 
+def _save(store: fs.FileSystem, path: str, parts: dict[str, np.ndarray], compression: str | None = None) -> None:
+    batch = pa.RecordBatch.from_arrays([pa.array([v.tobytes()], pa.large_binary()) for v in parts.values()], list(parts))
+    options = pa.ipc.IpcWriteOptions(compression=compression)
+    with store.open_output_stream(path) as out, pa.ipc.new_file(out, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+
+
+def _open(store: fs.FileSystem, path: str) -> pa.RecordBatch:
+    """Mapped from a local or mounted folder; from another store it is read."""
+    file = pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
+    return pa.ipc.open_file(file).get_batch(0)
+
+
+def _part(batch: pa.RecordBatch, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(batch[name][0].as_buffer(), kind)
+
+
 @dataclass(frozen=True)
 class Trie:
     """Words by number, each with its followers."""
@@ -67,24 +87,18 @@ class Trie:
         for name in ("pointers", "followers"):
             level = getattr(self, name)
             parts |= {f"{name}.size": np.array([level.size, level.low_bits]), f"{name}.low": level.low, f"{name}.high": level.high, f"{name}.ones": level.ones_before}
-        batch = pa.RecordBatch.from_arrays([pa.array([v.tobytes()], pa.large_binary()) for v in parts.values()], list(parts))
-        with store.open_output_stream(path) as out, pa.ipc.new_file(out, batch.schema) as writer:
-            writer.write_batch(batch)
+        _save(store, path, parts)
 
     @staticmethod
     def open(store: fs.FileSystem, path: str) -> Trie:
-        """Levels mapped from a local or mounted folder; from another store they are read."""
-        file = pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
-        batch = pa.ipc.open_file(file).get_batch(0)
-
-        def part(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(batch[name][0].as_buffer(), kind)
+        batch = _open(store, path)
 
         def level(name: str) -> EliasFano:
-            return EliasFano(*part(f"{name}.size", np.int64).tolist(), part(f"{name}.low", np.uint8),
-                             part(f"{name}.high", np.uint64), part(f"{name}.ones", np.uint32))
+            return EliasFano(*_part(batch, f"{name}.size", np.int64).tolist(), _part(batch, f"{name}.low", np.uint8),
+                             _part(batch, f"{name}.high", np.uint64), _part(batch, f"{name}.ones", np.uint32))
 
-        return Trie(part("word_costs", np.uint16), part("backoff_costs", np.uint16), level("pointers"), level("followers"), part("pair_costs", np.uint16))
+        return Trie(_part(batch, "word_costs", np.uint16), _part(batch, "backoff_costs", np.uint16), level("pointers"), level("followers"),
+                    _part(batch, "pair_costs", np.uint16))
 
     def costs(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """-log10 of the probability of each word after its context."""
@@ -105,61 +119,61 @@ class Trie:
 class _Block:
     """Documents of one block as numbered words, each document closed by an end, which also opens the next."""
 
-    name: str
-    rows: pa.Table
+    ids: pa.Array
+    trains: np.ndarray
     offsets: np.ndarray
     vocabulary: np.ndarray
     words: np.ndarray
-    contexts: np.ndarray
-    trains: np.ndarray
-    pairs: np.ndarray
-    pair_of: np.ndarray
 
-    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Of the vocabulary and of the pairs."""
-        n = len(self.vocabulary)
-        return self.vocabulary, mix64(self.vocabulary[self.pairs // n] * np.uint64(0x9E3779B97F4A7C15) + self.vocabulary[self.pairs % n], 7)
+    @staticmethod
+    def of(rows: pa.RecordBatch, texts: pa.Array) -> _Block:
+        words, starts = split_words(pc.ascii_lower(texts))
+        offsets = starts + np.arange(len(texts) + 1)
+        hashes = np.full(offsets[-1], _END)
+        is_word = np.ones(len(hashes), bool)
+        is_word[offsets[1:] - 1] = False
+        hashes[is_word] = word_hashes(words)
+        vocabulary, numbers = np.unique(hashes, return_inverse=True)
+        return _Block(rows["id"], rows["trains"].to_numpy(zero_copy_only=False), offsets, vocabulary, numbers)
 
+    def save(self, store: fs.FileSystem, path: str) -> None:
+        _save(store, path, {
+            "ids": pc.fill_null(self.ids, 0).to_numpy(), "no_id": self.ids.is_null().to_numpy(zero_copy_only=False), "trains": self.trains,
+            "offsets": self.offsets, "vocabulary": self.vocabulary, "words": self.words.astype(np.uint32)}, "zstd")
 
-def _block(name: str, rows: pa.Table) -> _Block:
-    texts = pc.ascii_lower(pc.fill_null(rows["text"].combine_chunks(), ""))
-    words, starts = split_words(texts if isinstance(texts, pa.Array) else texts.combine_chunks())
-    docs = len(rows)
-    offsets = starts + np.arange(docs + 1)
-    hashes = np.full(offsets[-1], _END)
-    is_word = np.ones(len(hashes), bool)
-    is_word[offsets[1:] - 1] = False
-    hashes[is_word] = word_hashes(words)
-    vocabulary, numbers = np.unique(hashes, return_inverse=True)
-    contexts = np.concatenate([[np.searchsorted(vocabulary, _END)], numbers[:-1]])
-    pairs, pair_of = np.unique(contexts * len(vocabulary) + numbers, return_inverse=True)
-    trains = np.repeat(rows["trains"].to_numpy(), np.diff(offsets))
-    return _Block(name, rows, offsets, vocabulary, numbers, contexts, trains, pairs, pair_of)
+    @staticmethod
+    def open(store: fs.FileSystem, path: str) -> _Block:
+        batch = _open(store, path)
+        ids = pa.array(_part(batch, "ids", np.int64), mask=_part(batch, "no_id", bool))
+        return _Block(ids, _part(batch, "trains", bool), _part(batch, "offsets", np.int64), _part(batch, "vocabulary", np.uint64),
+                      _part(batch, "words", np.uint32).astype(np.int64))
+
+    def contexts(self) -> np.ndarray:
+        """The word before each word."""
+        return np.concatenate([[np.searchsorted(self.vocabulary, _END)], self.words[:-1]])
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs as one number each, and how often training documents have them."""
+        all_pairs = self.contexts() * len(self.vocabulary) + self.words
+        found, place = np.unique(all_pairs, return_inverse=True)
+        return found, np.bincount(place, weights=self.training_tokens(), minlength=len(found))
+
+    def training_tokens(self) -> np.ndarray:
+        return np.repeat(self.trains, np.diff(self.offsets))
+
+    def hashes(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the vocabulary and of the pairs."""
+        n = len(self.vocabulary)
+        return self.vocabulary, mix64(self.vocabulary[pairs // n] * np.uint64(0x9E3779B97F4A7C15) + self.vocabulary[pairs % n], 7)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
-    """Blocks of a task's rows. They depend on the files alone: a split's rows in their order, cut by size."""
-    split, number, size, parts = None, 0, 0, []
+    """A task's rows in blocks of up to ``BLOCK_BYTES``, or one longer text."""
     for batch in batches:
-        if not len(batch):
-            continue
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
-        names = batch["split"].to_pylist()
         start = 0
-        for i, name in enumerate(names):
-            length = int(ends[i] - (ends[i - 1] if i else 0))
-            if parts or i > start:
-                if name != split or size + length > BLOCK_BYTES:
-                    if i > start:
-                        parts.append(batch.slice(start, i - start))
-                    yield _block(f"{split}:{number}", pa.Table.from_batches(parts))
-                    start, parts, size, number = i, [], 0, number + 1
-            if name != split:
-                split, number = name, 0
-            size += length
-        parts.append(batch.slice(start))
-    if parts:
-        yield _block(f"{split}:{number}", pa.Table.from_batches(parts))
+        for texts in text_blocks(batch["text"], BLOCK_BYTES):
+            yield _Block.of(batch.slice(start, len(texts)), texts)
+            start += len(texts)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -175,10 +189,6 @@ _SENT = pa.schema([("shard", pa.int32()), ("block", pa.string()), ("pairs", pa.b
 _TOTALS = "block string, shard int, pairs boolean, counts binary, tokens long, vocabulary long"
 
 
-def _key(block: str) -> str:
-    return xxhash.xxh3_128_hexdigest(block)
-
-
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answers of a task's shards, whose rows follow each other."""
     number, parts = None, []
@@ -222,64 +232,70 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
     Tokens are words with A-Z in lower case, and an end. Returns ``id_col``,
     ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` and ``score``: log10 probabilities of the text from single
-    words, and from each word after the one before it. ``docs`` must come straight
-    from files, which is what blocks are named by. A null text counts as empty and has
-    an end only. Without training rows all tokens are unknown.
+    words, and from each word after the one before it. A null text counts as empty and has
+    an end only. Without training rows all tokens are unknown; an empty table gives no rows.
     """
     spark = docs.sparkSession
     folder = workspace_dir(spark, "ngrams")
-    split = F.concat_ws(":", F.input_file_name(), F.input_file_block_start().cast("string"))
-    rows = docs.select(quoted(id_col).cast("long").alias("id"), quoted(text_col).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"), split.alias("split"))
+    rows = docs.select(quoted(id_col).cast("long").alias("id"), quoted(text_col).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
     size = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = max(size, docs.count() // 5_000)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            counts = (np.bincount(block.words, weights=block.trains, minlength=len(block.vocabulary)),
-                      np.bincount(block.pair_of, weights=block.trains, minlength=len(block.pairs)))
+        store, root = open_store(folder)
+        store.create_dir(f"{root}/blocks")
+        task = TaskContext.get().partitionId()
+        for number, block in enumerate(_blocks(batches)):
+            name = f"{task}-{number}"
+            block.save(store, f"{root}/blocks/{name}")
+            pairs, pair_counts = block.pairs()
+            counts = np.bincount(block.words, weights=block.training_tokens(), minlength=len(block.vocabulary)), pair_counts
             found = []
-            for pairs, hashes, count in zip((False, True), block.hashes(), counts):
+            for kind, hashes, count in zip((False, True), block.hashes(pairs), counts):
                 order = np.argsort(hashes)
                 hashes, count = hashes[order], count[order].astype(np.uint32)
-                cuts = np.searchsorted(_shard(hashes, shards), np.arange(shards + 1))
-                found += [(s, _key(block.name), pairs, _packed(hashes[a:b]), count[a:b].tobytes())
-                          for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+                shard = _shard(hashes, shards)
+                cuts = np.flatnonzero(np.diff(shard, prepend=-1)).tolist()
+                found += [(int(shard[a]), name, kind, _packed(hashes[a:b]), count[a:b].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(hashes)])]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), _SENT)], schema=_SENT)
 
     sent = rows.mapInArrow(send, "shard int, block string, pairs boolean, hashes binary, counts binary")
     totals = sent.repartition(size, "shard").sortWithinPartitions("shard").mapInArrow(_answers, _TOTALS)
     totals.repartition(size, "block").write.partitionBy("block").parquet(f"{folder}/totals")
-    stored = spark.read.schema(_TOTALS).parquet(f"{folder}/totals").filter("block = 'all'")
-    tokens, vocabulary = stored.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("vocabulary"), F.lit(0))).first()
+    stored = spark.read.schema(_TOTALS).parquet(f"{folder}/totals")
+    tokens, vocabulary = stored.filter("block = 'all'").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("vocabulary"), F.lit(0))).first()
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
-        for block in _blocks(batches):
-            table = pq.read_table(f"{root}/totals/block={_key(block.name)}", filesystem=store, columns=["shard", "pairs", "counts"], partitioning=None).sort_by("shard")
+        store.create_dir(f"{root}/levels")
+        for name in (name for batch in batches for name in batch["block"].to_pylist()):
+            block = _Block.open(store, f"{root}/blocks/{name}")
+            pairs, _ = block.pairs()
+            table = pq.read_table(f"{root}/totals/block={name}", filesystem=store, columns=["shard", "pairs", "counts"], partitioning=None).sort_by("shard")
             found = []
-            for kind, hashes in zip((False, True), block.hashes()):
+            for kind, hashes in zip((False, True), block.hashes(pairs)):
                 total = np.frombuffer(b"".join(table.filter(pc.equal(table["pairs"], kind))["counts"].to_pylist()), np.int64)
                 count = np.empty(len(hashes))
                 count[np.argsort(hashes)] = total
                 found.append(count)
-            words, pairs = found
+            words, together = found
             p = (words + 0.5) / (tokens + 0.5 * (vocabulary + 1))
-            seen = np.flatnonzero(pairs > 0)
-            context, word = np.divmod(block.pairs[seen], len(words))
+            seen = np.flatnonzero(together > 0)
+            context, word = np.divmod(pairs[seen], len(words))
             trie = Trie.build(-np.log10(p), -np.log10(PRIOR / (words + PRIOR)), context, word,
-                              -np.log10((pairs[seen] + PRIOR * p[word]) / (words[context] + PRIOR)))
-            path = f"{root}/levels/{_key(block.name)}-{xxhash.xxh3_64_hexdigest(str(id(trie)))}.trie"
-            store.create_dir(f"{root}/levels")
+                              -np.log10((together[seen] + PRIOR * p[word]) / (words[context] + PRIOR)))
+            path = f"{root}/levels/{name}-{xxhash.xxh3_64_hexdigest(str(id(trie)))}.trie"
             trie.save(store, path)
-            cost = Trie.open(store, path).costs(block.contexts, block.words)
+            cost = Trie.open(store, path).costs(block.contexts(), block.words)
             starts = block.offsets[:-1]
             yield pa.RecordBatch.from_arrays([
-                block.rows["id"].combine_chunks(), pa.array(np.diff(block.offsets)),
+                block.ids, pa.array(np.diff(block.offsets)),
                 pa.array(np.add.reduceat((words[block.words] > 0).astype(np.int64), starts)), pa.array(np.full(len(starts), tokens, np.int64)),
                 pa.array(np.add.reduceat(np.log10(p)[block.words], starts)), pa.array(-np.add.reduceat(cost, starts)),
             ], ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    scored = rows.mapInArrow(rate, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    names = stored.filter("block != 'all'").select("block").distinct()
+    scored = names.repartition(shards).mapInArrow(rate, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumnRenamed("id", id_col)
 
 
