@@ -48,8 +48,7 @@ def account_rows(spark, rows):
 
 def persona_rows(spark, rows):
     """rows: (id, uuid, owner_id, system_prompt, context, layers, is_deleted, is_draft, created, updated)."""
-    full = [(i, u, f"Persona {i}", o, sp, ctx, lay, d, dr, ts(c), ts(up), "r1", "standard", None, None, "hi", dr,
+    full = [(i, u, f"Persona {i}", o, sp, ctx, lay, d, ts(c), ts(up), "r1", "standard", None, None, "hi", dr,
              "00000000-0000-0000-0000-000000000000", f"p{i}")
             for i, u, o, sp, ctx, lay, d, dr, c, up in rows]
-    fixed = [r[:15] + (r[15], r[17], r[18]) for r in full]
-    return spark.createDataFrame(fixed, PERSONA)
+    return spark.createDataFrame(full, PERSONA)

@@ -20,6 +20,7 @@ from usagelens.operators import (
     cohorts,
     concurrency,
     graph,
+    level_shift,
     modeling,
     persona_versions,
     personas,
@@ -31,6 +32,8 @@ from usagelens.operators import (
     sketches,
     staging,
     turnover,
+    usage_cube as cube,
+    use_cases,
     versions,
 )
 from usagelens.operators.calendar import _date
@@ -504,3 +507,23 @@ def user_inactivity_risk(spark: SparkSession, folder: str, as_of: AsOf = None) -
     """Risk of each recently active owner of going quiet in the 30 days after ``as_of``."""
     day = spark.range(1).select(_date(as_of)).first()[0]
     return modeling.user_inactivity_risk(staged_conversations(spark, folder), day)
+
+
+# --- drill-down, changes of level, use cases -------------------------------
+
+def usage_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage by month, plan, signup channel and persona mode, with all subtotals."""
+    t = _tables(spark, folder)
+    return cube.usage_cube(staged_conversations(spark, folder), t.users(), staged_accounts(spark, folder), t.persona())
+
+
+def account_usage_shift(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """When each account's weekly active users changed level most clearly."""
+    return level_shift.account_usage_shift(level_shift.weekly_users_by_account(
+        staged_conversations(spark, folder), _tables(spark, folder).users(), staged_accounts(spark, folder), as_of))
+
+
+def conversation_use_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage per billing account and use case, learned from prompts and context overrides."""
+    t = _tables(spark, folder)
+    return use_cases.conversation_use_cases(staged_conversations(spark, folder), t.persona(), t.users(), staged_accounts(spark, folder))
