@@ -11,6 +11,7 @@ DataFrame-out functions live in ``usagelens.operators``.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ from usagelens.operators import (
     modeling,
     persona_versions,
     personas,
+    pseudonyms,
     quality,
     reconciliation,
     reports,
@@ -31,6 +33,7 @@ from usagelens.operators import (
     signups,
     sketches,
     staging,
+    statements,
     turnover,
     usage_cube as cube,
     use_cases,
@@ -527,3 +530,23 @@ def conversation_use_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Usage per billing account and use case, learned from prompts and context overrides."""
     t = _tables(spark, folder)
     return use_cases.conversation_use_cases(staged_conversations(spark, folder), t.persona(), t.users(), staged_accounts(spark, folder))
+
+
+# --- statements, exports ---------------------------------------------------
+
+def account_usage_statements(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly statements per billing account, with late conversations as corrections."""
+    t = _tables(spark, folder)
+    found = statements.account_usage_statements(t.conversation(), t.users(), staged_accounts(spark, folder))
+    return _stored(found, out_dir, "account_usage_statements")
+
+
+def pseudonymized_export(spark: SparkSession, folder: str, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write ``conversations``, ``users`` and ``personas`` without personal data below ``out_dir``; returns the first.
+
+    Without a ``secret`` a random one is used and forgotten, so that no other export matches this one.
+    """
+    secret, place, t = secret or secrets.token_hex(32), out_dir or workspace_dir(spark, "export"), _tables(spark, folder)
+    publish_table(pseudonyms.pseudonymized_users(t.users(), secret), f"{place}/users")
+    publish_table(pseudonyms.pseudonymized_personas(t.persona(), secret), f"{place}/personas")
+    return publish_table(pseudonyms.pseudonymized_conversations(t.conversation(), secret), f"{place}/conversations")
