@@ -16,11 +16,13 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.operators import (
+    account_history,
     accounts,
     activity,
     cohorts,
     concurrency,
     graph,
+    invitations,
     level_shift,
     modeling,
     persona_versions,
@@ -162,6 +164,13 @@ def account_mart_real_keys(spark: SparkSession, folder: str, as_of: AsOf = None)
     return account_metrics(spark, folder, as_of, account_buckets=None).mart()
 
 
+def account_mart_history(spark: SparkSession, folder: str, as_of: AsOf = None, out_dir: str | None = None) -> DataFrame:
+    """The account mart, with real account keys, as it stood at the end of each month."""
+    found = account_history.account_mart_history(
+        staged_accounts(spark, folder), staged_users(spark, folder, None), _tables(spark, folder).conversation(), as_of)
+    return _stored(found, out_dir, "account_mart_history")
+
+
 def account_user_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Ready, demo-booked and invited users per active external account."""
     return account_metrics(spark, folder, None).user_segments()
@@ -462,6 +471,11 @@ def invite_tree_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return graph.invite_tree_sizes(_tables(spark, folder).users())
 
 
+def invited_users_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Users that each user brought in, directly or not, and their usage."""
+    return invitations.invited_users_usage(_tables(spark, folder).users(), staged_conversations(spark, folder))
+
+
 def user_engagement_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Owners segmented by k-means on usage features."""
     return modeling.user_engagement_clusters(staged_conversations(spark, folder), staged_users(spark, folder))

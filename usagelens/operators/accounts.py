@@ -224,6 +224,44 @@ def _users_by_account(user_facts: DataFrame, horizons: Sequence[int]) -> DataFra
     )
 
 
+def _lifetime_columns() -> list[Column]:
+    return [
+        F.col("billing_account_id"),
+        F.col("account_age"),
+        F.col("seat_quantity"),
+        _z("total_user_count"),
+        _z("total_conversation_count"),
+        _z("total_conversation_length_minutes"),
+        _z("engaged_conversation_count"),
+        _z("engaged_conversation_length_minutes"),
+    ]
+
+
+def _trailing_columns(horizons: Sequence[int]) -> list[Column]:
+    cols = [_z(f"user_signups_{n}d") for n in horizons]
+    for n in horizons:
+        cols += [
+            _z(f"conversation_count_{n}d"),
+            _z(f"conversation_length_minutes_{n}d"),
+            _z(f"engaged_conversation_count_{n}d"),
+            _z(f"engaged_conversation_length_minutes_{n}d"),
+            guarded_ratio(f"conversation_length_minutes_{n}d", f"owners_{n}").alias(
+                f"average_conversation_length_minutes_{n}d"
+            ),
+        ]
+    return cols
+
+
+def mart_columns(horizons: Sequence[int]) -> list[Column]:
+    """The mart's columns over accounts joined with their counts and sums."""
+    return [
+        *_lifetime_columns(),
+        ratio(zero_fill("total_user_count"), "seat_quantity").alias("seat_utilization_percentage"),
+        guarded_ratio("total_conversation_length_minutes", "total_user_count").alias("average_conversation_length_minutes"),
+        *_trailing_columns(horizons),
+    ]
+
+
 class AccountMetrics:
     """Shared building blocks for the lifetime, trailing and mart outputs.
 
@@ -279,36 +317,10 @@ class AccountMetrics:
             self.usage_by_account, "billing_account_id", "left"
         )
 
-    def _lifetime_cols(self) -> list[Column]:
-        return [
-            F.col("billing_account_id"),
-            F.col("account_age"),
-            F.col("seat_quantity"),
-            _z("total_user_count"),
-            _z("total_conversation_count"),
-            _z("total_conversation_length_minutes"),
-            _z("engaged_conversation_count"),
-            _z("engaged_conversation_length_minutes"),
-        ]
-
-    def _trailing_cols(self) -> list[Column]:
-        cols = [_z(f"user_signups_{n}d") for n in self.horizons]
-        for n in self.horizons:
-            cols += [
-                _z(f"conversation_count_{n}d"),
-                _z(f"conversation_length_minutes_{n}d"),
-                _z(f"engaged_conversation_count_{n}d"),
-                _z(f"engaged_conversation_length_minutes_{n}d"),
-                guarded_ratio(f"conversation_length_minutes_{n}d", f"owners_{n}").alias(
-                    f"average_conversation_length_minutes_{n}d"
-                ),
-            ]
-        return cols
-
     def lifetime(self) -> DataFrame:
         """One row per active external account: all-time users and usage."""
         return self._joined().select(
-            *self._lifetime_cols(),
+            *_lifetime_columns(),
             guarded_ratio("total_conversation_length_minutes", "total_user_count").alias(
                 "average_conversation_length_minutes"
             ),
@@ -316,18 +328,11 @@ class AccountMetrics:
 
     def trailing(self) -> DataFrame:
         """One row per active external account: signups and usage per look-back."""
-        return self._joined().select("billing_account_id", "account_age", "seat_quantity", *self._trailing_cols())
+        return self._joined().select("billing_account_id", "account_age", "seat_quantity", *_trailing_columns(self.horizons))
 
     def mart(self) -> DataFrame:
         """Lifetime columns, seat utilization, then the trailing metric columns."""
-        return self._joined().select(
-            *self._lifetime_cols(),
-            ratio(zero_fill("total_user_count"), "seat_quantity").alias("seat_utilization_percentage"),
-            guarded_ratio("total_conversation_length_minutes", "total_user_count").alias(
-                "average_conversation_length_minutes"
-            ),
-            *self._trailing_cols(),
-        )
+        return self._joined().select(*mart_columns(self.horizons))
 
     def user_segments(self) -> DataFrame:
         """Ready, demo-booked and invited users per active external account."""
