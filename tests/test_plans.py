@@ -105,6 +105,15 @@ def test_partitioned_store_rewrites_only_rebuilt_dates(spark, sf_small):
     assert again.filter(F.col("conversation_date") != F.lit(day)).count() == before
 
 
+def test_csv_tells_empty_text_from_a_missing_value(spark):
+    path = os.path.join(fresh_dir(), "empty.csv")
+    rows = [(1, "", None), (2, None, 5), (3, " ", None), (4, '""', 7)]
+    spark.createDataFrame(rows, "id long, note string, n long").write.option("header", "true").option("escape", '"').option(
+        "ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
+    found = csv_load_typed(spark, path)
+    assert sorted(tuple(r) for r in found.collect()) == rows and found.dtypes == [("id", "bigint"), ("note", "string"), ("n", "bigint")]
+
+
 def test_csv_seed_round_trip_keeps_text_and_types(spark):
     path = os.path.join(fresh_dir(), "seed.csv")
     # made-up seed rows: a leading-zero phone, quoted commas and quotes, a line

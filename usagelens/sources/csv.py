@@ -25,12 +25,16 @@ from pyspark.sql.types import (
     _parse_datatype_string,
 )
 
+# What the reader puts in place of an unquoted empty field, to tell it from a quoted one; no text holds it.
+_NO_VALUE = "\x00"
+
 _CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": _NO_VALUE,
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -56,7 +60,7 @@ def csv_load_typed(
 ) -> DataFrame:
     """Load a headered CSV, inferring types except for ``column_types``.
 
-    Empty fields are NULL; quoted fields may hold commas, doubled quotes and
+    An empty field is NULL, and a quoted one (``""``) is empty text; quoted fields may hold commas, doubled quotes and
     line breaks; surrounding blanks are kept.
     """
     forced = {k: _as_type(v) for k, v in (column_types or {}).items()}
