@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from usagelens.llm import fingerprints, language, merge_dropout, mixing, near_duplicates, ngram_model, repetition, sharding, url_filter, warc
 from usagelens.llm.elias_fano import EliasFano
@@ -83,6 +84,14 @@ def test_shards_are_gapless_and_keep_equal_texts_together(spark, docs):
     assert sharding.shard(docs.limit(0)).count() == 0
 
 
+def test_shards_of_few_uneven_items_come_out_even():
+    sizes = np.random.default_rng(5).lognormal(8, 1.5, 400).round()
+    packed = sharding.pack(np.column_stack([sizes, sizes // 6, np.ones(400)]), 7)
+    loads = np.bincount(sharding.level(sizes, packed, 7), weights=sizes, minlength=7)
+    assert loads.max() - loads.min() <= 2 * sharding.EVEN * loads.mean()
+    assert sharding.level(np.array([5.0]), np.array([1]), 3).tolist() == [1]
+
+
 def test_mix_reaches_every_target(spark, docs):
     rows = mixing.mix(docs).collect()
     sources = {r["doc_id"]: r["source"] for r in docs.collect()}
@@ -256,6 +265,31 @@ def test_archives_give_back_every_page(spark):
     assert warc.read(index.filter("page_id = 5"), folder).first()["payload"] == ("é" * 9000).encode()
 
 
+def test_archives_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "LEAST_TASK", 2_000)
+    folder = workspace_dir(spark, "test-warc")
+    index = warc.write(spark.createDataFrame([(i, "http://a/", prose(i, 100)) for i in range(60)], "page_id long, url string, html string"), folder)
+    found = warc.read(index, folder).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r["page_id"] for r in found) == list(range(60)) and len({r["task"] for r in found}) > 3
+    assert warc.read(index.limit(0), folder).count() == 0
+
+
+def test_the_next_document_follows_in_order_of_ids(spark):
+    for ids in ([], [7], [3, -5], [*range(0, 900, 7), 10**15, -(10**12)]):
+        rows = spark.createDataFrame([(i, f"t{i}" if i % 5 else None) for i in ids], "doc_id long, text string")
+        texts = {i: f"t{i}" if i % 5 else "" for i in ids}
+        order = sorted(ids)
+        expected = {i: (texts[i], texts[n]) for i, n in zip(order, order[1:] + order[:1])}
+        assert {r["id"]: (r["text"], r["next_text"]) for r in fingerprints.with_next(rows).collect()} == expected
+
+
+def test_every_mark_counts_in_a_fingerprint(spark):
+    texts = ["", "?!", "...", "a", "a.", "!a", "a?b", "a. b"]
+    digests = fingerprints.paragraph_digests(F.col("text"))
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprints.fingerprint(digests).alias("f")).collect()
+    assert len({r["f"] for r in found}) == len(texts)
+
+
 def test_url_rules_and_trees(spark):
     rules = [url_filter.Rule("net/", False), url_filter.Rule("example.net/en/", True)]
     urls = [(1, "http://www.Example.net/en/x"), (2, "http://a.net/en"), (3, "http://anet/en"), (4, None), (5, "no url"), (6, "http://x.org?a://b")]

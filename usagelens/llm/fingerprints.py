@@ -28,7 +28,9 @@ LOAD = 10
 #: A stratum that can't be peeled is cut into so many, and these again.
 LARGER = (4, 8)
 _ROUNDS = 12
-_PARAGRAPH = r"[^\n.!?]{1,200}[.!?]*"
+_PARAGRAPH = r"[^\n.!?]{1,200}[.!?]*|[.!?]+"
+#: Ranges of ids for each shuffle partition, so that partitions with more or fewer ranges even out.
+_RANGES = 4
 _NO_DIGESTS = "array<bigint>"
 
 
@@ -139,16 +141,18 @@ def fingerprint(digests: Column) -> Column:
         F.hex(c["n"]), F.lit("."), F.hex(c["digest"]), F.lit("."), F.hex(c["check"].bitwiseAND(F.lit(0xFFFF))))), " ")
 
 
-def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows_per_part: int = 2_000) -> DataFrame:
+def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``text`` and ``next_text``: the text of the next higher id; the last is followed by the first.
 
     Ids are cut into ranges at quantiles. The first row of each range is also sent
-    to the range before it, so each range finds all its successors by itself.
+    to the range before it, so each range finds all its successors by itself. There
+    are as many ranges as the session's shuffle partitions call for, not as the rows.
+    A null text counts as empty; the successor of a single row is the row itself, and
+    an empty table gives an empty result.
     """
     source = docs.select(quoted(id_col).alias("id"), F.coalesce(quoted(text_col), F.lit("")).alias("text"))
-    total = docs.count()
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // rows_per_part, 1)
-    found = source.agg(F.min("id"), F.percentile_approx("id", [i / parts for i in range(1, parts)] or [0.5], 10 * parts)).first()
+    parts = _RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = source.agg(F.min("id"), F.percentile_approx("id", [i / parts for i in range(1, parts)], 10 * parts)).first()
     cuts = sorted({found[0], *(found[1] or [])} - {None})
     if not cuts:
         return source.withColumn("next_text", F.col("text"))

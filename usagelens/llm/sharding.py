@@ -8,7 +8,9 @@ larger than a share of a shard is first cut into pieces by the hash of the id.
 
 Each item is a vector of its shares of all bytes, words and rows. Items are
 placed from the largest to the smallest, each into the shard where the dot
-product of the item with the shard's residual capacity is highest.
+product of the item with the shard's residual capacity is highest. Then items are
+moved or swapped between the fullest and the emptiest shard while that brings their
+bytes closer.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ BUNDLES_PER_SHARD = 256
 #: A group of more than one part in so many of a shard, in any dimension, is placed on its own.
 HEAVY_PARTS = 64
 DIMENSIONS = ["size", "words", "rows"]
+#: Shards whose sizes differ by less than this part of their mean are even.
+EVEN = 1e-3
 
 
 def pack(items: np.ndarray, bins: int) -> np.ndarray:
@@ -47,6 +51,29 @@ def pack(items: np.ndarray, bins: int) -> np.ndarray:
     return chosen
 
 
+def level(sizes: np.ndarray, chosen: np.ndarray, bins: int) -> np.ndarray:
+    """``chosen`` with bins of more even size: each step moves an item from the fullest to the emptiest, or swaps two."""
+    chosen = chosen.copy()
+    loads = np.bincount(chosen, weights=sizes, minlength=bins)
+    for _ in range(100 * bins):
+        full, empty = int(np.argmax(loads)), int(np.argmin(loads))
+        gap = loads[full] - loads[empty]
+        if gap <= EVEN * loads.mean():
+            break
+        given, back = np.flatnonzero(chosen == full), np.flatnonzero(chosen == empty)
+        # the last column stands for nothing in return
+        change = sizes[given][:, None] - np.append(sizes[back], 0)[None, :]
+        i, j = np.unravel_index(np.argmin(np.abs(change - gap / 2)), change.shape)
+        if not 0 < change[i, j] < gap:
+            break
+        chosen[given[i]] = empty
+        if j < len(back):
+            chosen[back[j]] = full
+        loads[full] -= change[i, j]
+        loads[empty] += change[i, j]
+    return chosen
+
+
 def shard(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` with its shard (from 0) and its slot there (gapless from 0).
 
@@ -94,4 +121,4 @@ def _place(table: pd.DataFrame, shards: int) -> np.ndarray:
     item = np.where(together, "group " + table["heavy"], "cell " + table.index.astype(str))
     code, _ = pd.factorize(item)
     vectors = table[DIMENSIONS].groupby(code).sum().to_numpy(float)
-    return pack(vectors, shards)[code]
+    return level(vectors[:, 0], pack(vectors, shards), shards)[code]

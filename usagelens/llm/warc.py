@@ -30,6 +30,8 @@ from usagelens.llm.text import quoted
 ARCHIVE_BYTES = 256 << 20
 #: A read goes on over a gap of at most this size, and ends at this length unless one record is longer.
 MAX_GAP, MAX_READ = 64 << 10, 8 << 20
+#: Bytes of archives that a reading task gets: at least so many if there are enough tasks, and about so many at most.
+LEAST_TASK, MOST_TASK = 4 << 20, 256 << 20
 _INDEX = "page_id long, url string, digest string, archive string, offset long, length long"
 _FOUND = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 _URN = "urn:page:"
@@ -153,5 +155,9 @@ def read(selected: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
             found = [parse_record(gzip.decompress(data[offset - start:offset - start + length])) for _, offset, length in group]
             yield pa.RecordBatch.from_pylist([r if payloads else r | {"payload": None} for r in found], schema)
 
-    by_place = selected.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    # the index says little about the size of what is read, so the number of tasks follows from the records' lengths
+    total = selected.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    at_once = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = 1 + max(total // MOST_TASK, min(total // LEAST_TASK, at_once))
+    by_place = selected.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
     return by_place.sortWithinPartitions("archive", "offset").mapInArrow(fetch, _FOUND)
