@@ -324,3 +324,11 @@ def test_a_training_sample_has_every_language(spark):
     model = language.train(rows, max_texts=20)
     assert model.languages == ["de", "en"] and np.ptp(model.log_probability[0][:-1]) > 0
     assert np.exp(model.log_prior[0]) == pytest.approx(20 / 20_020)
+
+
+def test_a_filter_on_the_language_does_not_predict_it_twice(spark):
+    docs = spark.createDataFrame([(i, t, n) for i, (t, n) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de")])],
+                                 "doc_id long, text string, lang string")
+    found = language.identify(docs, language.train(docs)).filter("lang_pred != 'und' and score >= 0.5")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {(r.doc_id, r.lang_pred) for r in found.collect()} == {(0, "en"), (1, "de")}

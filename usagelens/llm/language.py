@@ -152,4 +152,6 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_predict(block, shared.value) for block in text_blocks(texts, BLOCK_BYTES)])
 
-    return with_fields(docs, predict(quoted(text_col)), ["lang_pred", "score"])
+    # Spark would move a later filter on the result below this step and predict once for the filter and once more
+    # for its rows, in two Python processes per task; it leaves a step in place that is not declared repeatable
+    return with_fields(docs, predict.asNondeterministic()(quoted(text_col)), ["lang_pred", "score"])
